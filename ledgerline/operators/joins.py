@@ -1,0 +1,50 @@
+"""Join helpers with an explicit, checked broadcast.
+
+A side is broadcast only when a row count taken at run time proves it small;
+otherwise the join is left to the optimizer, which with adaptive execution picks
+a sort-merge or shuffled-hash join and splits skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows below which a dimension may be broadcast to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def fits_in_rows(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when its size is proven below ``max_rows``, else ``df`` as is."""
+    return F.broadcast(df) if fits_in_rows(df, max_rows) else df
+
+
+def join_inner(left: DataFrame, right: DataFrame, keys) -> DataFrame:
+    """Equi-join; unmatched rows on both sides go."""
+    return left.join(right, keys, "inner")
+
+
+def join_left(left: DataFrame, right: DataFrame, keys) -> DataFrame:
+    """Every left row, with matching right columns or nulls."""
+    return left.join(right, keys, "left")
+
+
+def join_exists(left: DataFrame, right: DataFrame, keys, negate: bool = False) -> DataFrame:
+    """Left rows whose key is (or, with ``negate``, is not) present on the right."""
+    return left.join(right, keys, "left_anti" if negate else "left_semi")
+
+
+def join_cross_bounded(left: DataFrame, right: DataFrame,
+                       max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Every pair of a row of ``left`` and a row of ``right``.
+
+    Meant for a bounded right side (a dimension or a small set of values): its
+    size is checked and it is broadcast, so the big side is never shuffled.  A
+    right side above ``max_rows`` falls back to a plain cartesian product.
+    """
+    return left.crossJoin(checked_broadcast(right, max_rows))

@@ -264,7 +264,8 @@ def history_lines(ratings: DataFrame) -> DataFrame:
 
 def yearly_archive(ratings: DataFrame) -> DataFrame:
     """Complete ratings with the UTC calendar year of their epoch-seconds timestamp."""
-    complete = ratings.na.drop(how="any", subset=RATING_COLUMNS)
+    complete = ratings.where(F.col("userId").isNotNull() & F.col("movieId").isNotNull()
+                             & F.col("rating").isNotNull() & F.col("timestamp").isNotNull())
     return complete.select(*RATING_COLUMNS,
                            F.year(utc_date_of_seconds(F.col("timestamp"))).alias("year"))
 

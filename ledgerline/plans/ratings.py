@@ -84,15 +84,21 @@ def genre_averages(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
             .select("genre", exact_mean(F.col("s"), F.col("n")).alias("average_rating")))
 
 
-def enrich_ratings(ratings: DataFrame, catalog: DataFrame, profiles: DataFrame) -> DataFrame:
+def enrich_ratings(ratings: DataFrame, catalog: DataFrame, profiles: DataFrame,
+                   timestamp_unit: str = "s") -> DataFrame:
     """In-range ratings paired with every catalog row of the movie and every
-    profile row of the user, plus the rating's UTC ``date``."""
+    profile row of the user, plus the rating's UTC ``date``.
+
+    ``timestamp_unit`` is 's' for epoch seconds (stored tables) or 'ms' for epoch
+    milliseconds (broker records).
+    """
     movies = catalog.select("movieId", "title", "genres")
     users = profiles.select("userId", *PROFILE_COLUMNS)
+    to_date = utc_date_of_millis if timestamp_unit == "ms" else utc_date_of_seconds
     return (in_range_ratings(ratings).select(*RATING_COLUMNS)
             .join(movies, "movieId").join(users, "userId")
             .select(*RATING_COLUMNS, "title", "genres", *PROFILE_COLUMNS,
-                    utc_date_of_seconds(F.col("timestamp")).alias("date")))
+                    to_date(F.col("timestamp")).alias("date")))
 
 
 def _multiplicity(df: DataFrame, key: str) -> DataFrame:

@@ -47,6 +47,8 @@ def has_year_suffix(title: Column) -> Column:
     return title.rlike(YEAR_SUFFIX)
 
 
-def first_year(title: Column) -> Column:
-    """Integer year of the first '(dddd)' group in the title, or null."""
-    return F.nullif(F.regexp_extract(title, YEAR_GROUP, 1), F.lit("")).cast("int")
+def first_year(title: Column, fallback: Column | None = None) -> Column:
+    """Integer year of the first '(dddd)' group in the title; otherwise
+    ``fallback`` (null when none is given)."""
+    year = F.nullif(F.regexp_extract(title, YEAR_GROUP, 1), F.lit("")).cast("int")
+    return year if fallback is None else F.coalesce(year, fallback.cast("int"))

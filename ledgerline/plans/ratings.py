@@ -108,14 +108,18 @@ def _multiplicity(df: DataFrame, key: str) -> DataFrame:
 def _weighted_partials(ratings: DataFrame, weights: DataFrame, join_key: str,
                        group_key: str) -> DataFrame:
     """Per ``group_key``: pair count and exact rating sum of in-range ratings whose
-    ``join_key`` has a weight, each rating counted ``w`` times."""
+    ``join_key`` has a weight ``w`` (the dimension's row multiplicity), each
+    rating counted ``w`` times.
+
+    The weights are one row per key; joined before the aggregation (broadcast
+    when measured small), the ratings reach a map-side partial aggregate
+    without being shuffled, and only per-key partials cross the network.
+    """
     rated = in_range_ratings(ratings).select(join_key, group_key,
                                              exact_decimal("rating").alias("r"))
-    per_key = (rated.groupBy(group_key, join_key)
-               .agg(F.sum("r").alias("s"), F.count(F.lit(1)).alias("n")))
-    return (per_key.join(weights, join_key)
+    return (rated.join(weights, join_key)
             .groupBy(group_key)
-            .agg(F.sum(F.col("s") * F.col("w")).alias("s"), F.sum(F.col("n") * F.col("w")).alias("n")))
+            .agg(F.sum(F.col("r") * F.col("w")).alias("s"), F.sum("w").alias("n")))
 
 
 def _movie_partials(ratings: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -264,12 +264,12 @@ def user_rating_lists(ratings: DataFrame) -> DataFrame:
     return lists.select("userId", "ratings", F.size("ratings").cast("long").alias("n_ratings"))
 
 
-def history_lines(ratings: DataFrame) -> DataFrame:
-    """Per complete rating: userId and the line 'movieId,rating'."""
+def history_lines(ratings: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Per complete rating: userId and the line 'movieId,rating' (plus ``keep``)."""
     complete = ratings.where(F.col("userId").isNotNull() & F.col("movieId").isNotNull()
                              & F.col("rating").isNotNull())
     line = F.concat(F.col("movieId").cast("string"), F.lit(","), F.col("rating").cast("string"))
-    return complete.select("userId", line.alias("line"))
+    return complete.select("userId", line.alias("line"), *(keep or []))
 
 
 def yearly_archive(ratings: DataFrame) -> DataFrame:

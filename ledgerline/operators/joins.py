@@ -24,21 +24,6 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return F.broadcast(df) if fits_in_rows(df, max_rows) else df
 
 
-def join_inner(left: DataFrame, right: DataFrame, keys) -> DataFrame:
-    """Equi-join; unmatched rows on both sides go."""
-    return left.join(right, keys, "inner")
-
-
-def join_left(left: DataFrame, right: DataFrame, keys) -> DataFrame:
-    """Every left row, with matching right columns or nulls."""
-    return left.join(right, keys, "left")
-
-
-def join_exists(left: DataFrame, right: DataFrame, keys, negate: bool = False) -> DataFrame:
-    """Left rows whose key is (or, with ``negate``, is not) present on the right."""
-    return left.join(right, keys, "left_anti" if negate else "left_semi")
-
-
 def join_cross_bounded(left: DataFrame, right: DataFrame,
                        max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Every pair of a row of ``left`` and a row of ``right``.

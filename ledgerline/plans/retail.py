@@ -106,6 +106,27 @@ def store_department_grid(stores: DataFrame, sales: DataFrame) -> DataFrame:
     return join_cross_bounded(stores.select("Store", "Type", "Size"), departments)
 
 
+def week_gaps(sales: DataFrame) -> DataFrame:
+    """Per store and department, each run of weeks with no sales row between two
+    weeks that have one: the week before the gap, the week after it and the
+    number of missing weeks.
+
+    Only well-formed ISO dates count; each (Store, Dept) window holds at most
+    one row per week of the fixed span, so no group grows with the table.
+    """
+    weeks = (sales.where(F.col("Store").isNotNull() & F.col("Dept").isNotNull())
+             .select("Store", "Dept", F.col("Date").try_cast("date").alias("week"))
+             .where(F.col("week").isNotNull()).distinct())
+    w = Window.partitionBy("Store", "Dept").orderBy("week")
+    spaced = weeks.select("Store", "Dept", F.lag("week").over(w).alias("last_week_before"),
+                          F.col("week").alias("first_week_after"))
+    missing = (F.datediff("first_week_after", "last_week_before") / 7 - 1).cast("int")
+    return (spaced.where(F.col("last_week_before").isNotNull())
+            .select("Store", "Dept", "last_week_before", "first_week_after",
+                    missing.alias("missing_weeks"))
+            .where(F.col("missing_weeks") > 0))
+
+
 def _inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (read_table(spark, base_dir, "weekly_sales"),
             read_table(spark, base_dir, "store_features"),
@@ -150,6 +171,10 @@ def run_store_department_grid(spark: SparkSession, base_dir: str) -> DataFrame:
                                  read_table(spark, base_dir, "weekly_sales"))
 
 
+def run_store_week_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return week_gaps(read_table(spark, base_dir, "weekly_sales"))
+
+
 def run_sales_total(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sum of every non-null amount, negatives included; 0 on no amounts."""
     sales = read_table(spark, base_dir, "weekly_sales")
@@ -254,3 +279,13 @@ EVEN_DEPARTMENT_ROWS_SQL = "SELECT * FROM weekly_sales WHERE Dept % 2 = 0"
 EVEN_DEPARTMENT_SQUARE_SUMS_SQL = """
 SELECT CAST(Dept % 10 AS INTEGER) AS remainder, CAST(sum(CAST(Dept AS BIGINT) * Dept) AS BIGINT) AS total
 FROM weekly_sales WHERE Dept % 2 = 0 GROUP BY 1"""
+
+STORE_WEEK_GAPS_SQL = """
+WITH w AS (SELECT DISTINCT Store, Dept, TRY_CAST(Date AS DATE) AS week FROM weekly_sales
+           WHERE Store IS NOT NULL AND Dept IS NOT NULL AND TRY_CAST(Date AS DATE) IS NOT NULL),
+s AS (SELECT Store, Dept, lag(week) OVER (PARTITION BY Store, Dept ORDER BY week) AS last_week_before,
+             week AS first_week_after FROM w)
+SELECT Store, Dept, last_week_before, first_week_after,
+       CAST(datediff('day', last_week_before, first_week_after) / 7 - 1 AS INTEGER) AS missing_weeks
+FROM s WHERE last_week_before IS NOT NULL
+  AND CAST(datediff('day', last_week_before, first_week_after) / 7 - 1 AS INTEGER) > 0"""

@@ -15,6 +15,7 @@ CASES = [
     (retail.run_sales_by_department, retail.SALES_BY_DEPARTMENT_SQL),
     (retail.run_even_department_rows, retail.EVEN_DEPARTMENT_ROWS_SQL),
     (retail.run_even_department_square_sums, retail.EVEN_DEPARTMENT_SQUARE_SUMS_SQL),
+    (retail.run_store_week_gaps, retail.STORE_WEEK_GAPS_SQL),
 ]
 
 
@@ -54,3 +55,12 @@ def test_trend_skips_missing_weeks(spark):
     assert out[(1, "2021-01-04")] == (None, None)
     assert out[(1, "2021-01-18")] == (10.0, 15.0)
     assert out[(2, "2021-01-11")] == (None, None)
+
+
+def test_week_gaps_counts_missing_weeks(spark):
+    rows = [(1, 2, "2021-01-04", 1.0, False), (1, 2, "2021-01-25", 1.0, False),
+            (1, 2, "2021-01-25", 2.0, False), (1, 2, "2021-02-01", 1.0, False),
+            (1, 3, "2021-01-04", 1.0, False), (1, 3, "bad", 1.0, False), (1, 3, "2021-01-18", 1.0, False)]
+    sales = spark.createDataFrame(rows, retail.SALES_COLUMNS)
+    got = sorted((r.Dept, str(r.last_week_before), r.missing_weeks) for r in retail.week_gaps(sales).collect())
+    assert got == [(2, "2021-01-04", 2), (3, "2021-01-04", 1)]

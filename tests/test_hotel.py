@@ -66,6 +66,7 @@ def test_room_changes_equal_sequential_fold(spark, request, folder):
 
 
 def test_room_changes_update_of_missing_room_does_nothing(spark):
+    # Room changes made up for this test.
     t = dt.datetime(2024, 3, 4)
     rows = [(f'{{"op":"update","roomID":7,"roomNo":107,"roomStatus":"AVAILABLE"}}', 0),
             (f'{{"op":"insert","roomID":8,"roomNo":108,"roomType":"Suite"}}', 1),

@@ -29,6 +29,7 @@ def _messages(spark, rows):
 
 
 def test_quarantine_reasons(spark):
+    # Broker records made up for this test, some deliberately truncated or mistyped.
     rows = [("weekly_sales", '{"Store":1,"Dept":2,"Date":"2021-01-04","Weekly_Sales":5,"IsHoliday":false}'),
             ("weekly_sales", '{"Store":1,"Dept":2,"Date":"2021'),
             ("weekly_sales", '{"Store":"1","Dept":2,"Date":"d","Weekly_Sales":5,"IsHoliday":false}'),
@@ -43,6 +44,7 @@ def test_quarantine_reasons(spark):
 
 
 def test_routing_drops_type_and_rejects(spark):
+    # Messages made up for this test, including malformed ones.
     rows = [("inbound-messages", '{"messageType":"AppMessage","message":"hi there","messageKey":"k1"}'),
             ("inbound-messages", '{"messageType":"appmessage","message":"x","messageKey":"k2"}'),
             ("inbound-messages", '[1, 2]'),

@@ -77,6 +77,7 @@ def test_sales_stream_validates_and_dedups(spark, check_sql, odd_dir, tmp_path):
 
 
 def test_late_record_inside_and_beyond_watermark(spark, tmp_path):
+    # Transactions made up for this test.
     import datetime as dt
     landing, out, ckpt = tmp_path / "landing", tmp_path / "out", tmp_path / "ckpt"
     t0 = dt.datetime(2024, 3, 4, 0, 0, 0)

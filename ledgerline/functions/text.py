@@ -38,11 +38,6 @@ def whole_number(text: Column, cast_to: str = "bigint") -> Column:
     return F.when(t.rlike(WHOLE_NUMBER), t.try_cast(cast_to))
 
 
-def decimal_text(value: Column) -> Column:
-    """A double as its shortest decimal text, always with a fractional digit (4.0, 3.5)."""
-    return value.cast("string")
-
-
 def has_year_suffix(title: Column) -> Column:
     return title.rlike(YEAR_SUFFIX)
 

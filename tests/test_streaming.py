@@ -56,10 +56,10 @@ def test_ratings_stream_same_after_restart(spark, check_sql, small_dir, tmp_path
     metrics = spark.read.parquet(J.ratings_outputs(str(out)).movie_metrics)
     # Every record was landed twice (a replayed fetch); each still counts once.
     check_sql(metrics, J.RATINGS_STREAM_JOB_SQL, small_dir)
-    # Only the first run's three batches carried new records; the replayed copies
-    # in later batches were all dropped, so those batches wrote no partials.
+    # Five landed files, one per micro-batch (plus any batch Spark runs only to
+    # move the watermark): every batch leaves a snapshot of the running sums.
     batches = spark.read.parquet(f"{out}/partials/movie").select("batch_id").distinct().count()
-    assert batches == 3
+    assert batches >= 5
 
 
 def test_sales_stream_validates_and_dedups(spark, check_sql, odd_dir, tmp_path):

@@ -85,15 +85,15 @@ def write_partitioned(df: DataFrame, path: str, keys: list[str], mode: str = "ov
                       fmt: str = "parquet", replace: str = "static") -> None:
     """One folder per key value.
 
-    Rows are first range-partitioned on the keys: each task writes a contiguous
-    run of folders, so a folder usually gets one file instead of one per task,
-    and a key holding a large share of the rows is split over several tasks
-    (several files in its folder) instead of loading one writer.
-    ``replace='static'`` replaces the whole table on overwrite; ``'dynamic'``
-    replaces only the folders that receive rows, which makes a re-run of one
-    batch idempotent.
+    Rows are first rebalanced on the keys (the REBALANCE hint): each folder's
+    rows meet in one task, so a folder usually gets one file instead of one per
+    task, while adaptive execution merges small partitions and splits a key
+    holding a large share of the rows over several tasks (several files in its
+    folder) instead of loading one writer.  ``replace='static'`` replaces the
+    whole table on overwrite; ``'dynamic'`` replaces only the folders that
+    receive rows.
     """
-    (df.repartitionByRange(*keys).write.mode(mode).format(fmt)
+    (df.hint("rebalance", *keys).write.mode(mode).format(fmt)
      .option("partitionOverwriteMode", replace).partitionBy(*keys).save(path))
 
 
@@ -122,14 +122,14 @@ def write_text(df: DataFrame, path: str, mode: str = "overwrite",
                partition_by: list[str] | None = None, split_by: list[str] | None = None) -> None:
     """One line per row from the single string column (plus partition columns).
 
-    With ``partition_by``, rows are range-partitioned on those columns and then
-    ``split_by`` (columns that are dropped before writing), so a folder holding
-    many lines is written by several tasks.
+    With ``partition_by``, rows are rebalanced on those columns first (see
+    :func:`write_partitioned`), so a folder holding many lines is split over
+    several writer tasks; ``split_by`` columns are dropped before writing.
     """
     if partition_by:
-        ranged = df.repartitionByRange(*partition_by, *(split_by or []))
         text_cols = [c for c in df.columns if c not in (split_by or [])]
-        ranged.select(*text_cols).write.mode(mode).partitionBy(*partition_by).text(path)
+        (df.hint("rebalance", *partition_by).select(*text_cols).write.mode(mode)
+         .partitionBy(*partition_by).text(path))
     else:
         df.write.mode(mode).text(path)
 

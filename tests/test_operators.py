@@ -73,3 +73,22 @@ def test_split_drops_only_trailing_empty_fields(spark):
     df = from_rows(spark, [(",a,,b,,",), ("",), (",,",), (None,)], "line string")
     got = [r.f for r in df.select(split_drop_trailing_empty(F.col("line"), ",").alias("f")).collect()]
     assert got == [["", "a", "", "b"], [], [], None]
+
+
+def test_partitioned_write_splits_a_hot_folder(spark, tmp_path):
+    import glob
+    from ledgerline.sources.files import write_partitioned
+    # One key holds a third of the rows.
+    df = spark.range(0, 600_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id") % 50).alias("k"),
+        F.col("id").alias("v"))
+    previous = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
+    try:
+        write_partitioned(df, str(tmp_path / "t"), ["k"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", previous)
+    assert len(glob.glob(str(tmp_path / "t" / "k=0" / "*.parquet"))) > 1
+    back = spark.read.parquet(str(tmp_path / "t"))
+    # Key 0 also takes the other multiples of 50: 200,000 + 8,000 rows.
+    assert back.count() == 600_000 and back.where("k = 0").count() == 208_000

@@ -63,3 +63,15 @@ def test_word_frequency_keeps_inner_and_leading_empty_tokens(spark):
     got = {r.token: r.n for r in M.word_frequency(texts).collect()}
     assert got == {"": 2, "a": 1, "b": 1, "River": 1, "river": 1}
     assert M.word_total(texts).first().word_total == 4
+
+
+def test_consolidated_records_keyed_by_message_key(spark):
+    import json
+    # Messages made up for this test.
+    rows = [("inbound-messages", '{"messageType":"CloudMessage","message":"a b","messageKey":"k9"}'),
+            ("inbound-messages", '{"messageType":"NetworkMessage","message":"c","messageKey":"k9"}')]
+    routed = M.routed_topic_rows(M.route_messages(_messages(spark, rows)))
+    merged = M.consolidated_topic_rows(M.consolidate_topics(routed)).collect()
+    assert sorted(r.topic for r in merged) == ["consolidated-messages"] * 2
+    assert all(r.key == "k9" for r in merged)
+    assert sorted(json.loads(r.value)["message"] for r in merged) == ["a b", "c"]

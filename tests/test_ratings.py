@@ -60,3 +60,14 @@ def test_genre_recoding_and_empty_tokens(spark):
         [(1, "a", "Sci-Fi|sci-fi|IMAX|Drama |"), (2, "b", None)], "movieId long, title string, genres string")
     tokens = sorted(r.genre for r in R.genre_tokens(catalog, recode=True).collect())
     assert tokens == ["", "Drama ", "None", "Science Fiction", "sci-fi"]
+
+
+def test_ranked_feed_json_in_rank_order(spark, small_dir):
+    import json
+    rows = R.ranked_metrics_json(R.run_ranked_metrics_feed(spark, small_dir)).collect()
+    assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
+    first = json.loads(rows[0].json)
+    assert set(first) <= {"movieId", "title", "genres", "averageRating", "totalRating"}
+    assert {"movieId", "averageRating", "totalRating"} <= set(first)
+    averages = [json.loads(r.json)["averageRating"] for r in rows]
+    assert averages == sorted(averages, reverse=True)

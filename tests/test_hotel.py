@@ -120,3 +120,21 @@ def test_base64_rule_matches_java_decoder(spark):
             return False
 
     assert got == {s: java_like(s) for s in samples}
+
+
+def test_expiry_checks_out_rooms_ending_today(spark):
+    # Rooms, guests and bookings made up for this test.
+    rooms = spark.createDataFrame([(1, 101, 1, "Single", "OCCUPIED", 5.0), (2, 102, 1, "Suite", "OCCUPIED", 7.0)],
+                                  "roomID long, roomNo int, floorNo int, roomType string, roomStatus string, price double")
+    guests = spark.createDataFrame(
+        [(1, "a", "a@x", "s", 101, None, "ACTIVE"), (2, "b", "b@x", "s", 101, None, "ACTIVE"),
+         (3, "c", "c@x", "s", 102, None, "ACTIVE")],
+        "guestId long, name string, email string, address string, roomNo int, idProof binary, guestStatus string")
+    bookings = spark.createDataFrame(
+        [(101, dt.date(2024, 3, 12)), (101, dt.date(2024, 3, 12)), (102, dt.date(2024, 3, 11))],
+        "roomNo int, endDate date")
+    ending, new_rooms, new_guests = H.expire_bookings(bookings, rooms, guests, dt.date(2024, 3, 12))
+    assert [tuple(r) for r in ending.collect()] == [(101, 2)]
+    assert {r.roomNo: r.roomStatus for r in new_rooms.collect()} == {101: "AVAILABLE", 102: "OCCUPIED"}
+    assert {r.guestId: r.guestStatus for r in new_guests.collect()} == {1: "INACTIVE", 2: "INACTIVE", 3: "ACTIVE"}
+    assert new_guests.columns == guests.columns and new_rooms.columns == rooms.columns

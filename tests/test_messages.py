@@ -75,3 +75,15 @@ def test_consolidated_records_keyed_by_message_key(spark):
     assert sorted(r.topic for r in merged) == ["consolidated-messages"] * 2
     assert all(r.key == "k9" for r in merged)
     assert sorted(json.loads(r.value)["message"] for r in merged) == ["a b", "c"]
+
+
+def test_quarantine_table_holds_only_invalid_records(spark, tmp_path):
+    # Broker records made up for this test, one deliberately truncated.
+    rows = [("weekly_sales", '{"Store":1,"Dept":2,"Date":"2021-01-04","Weekly_Sales":5,"IsHoliday":false}'),
+            ("weekly_sales", '{"Store":1,"Dept"')]
+    quarantined = M.quarantine_sales(_messages(spark, rows))
+    path = str(tmp_path / "quarantine")
+    M.write_quarantine(quarantined, path)
+    M.write_quarantine(quarantined, path)
+    stored = spark.read.parquet(path).collect()
+    assert [(r.offset, r.reason) for r in stored] == [(1, "malformed"), (1, "malformed")]

@@ -59,7 +59,7 @@ def decode_messages(records: DataFrame, schema: T.StructType, keep: list[str] |
                     ) -> DataFrame:
     """JSON ``value`` to typed columns, with the ``keep`` columns of the record in front."""
     keep = keep or []
-    decoded = F.from_json(F.col("value"), schema)
+    decoded = F.from_json(valid_json(F.col("value")), schema)
     return records.select(*keep, *[decoded[f.name].alias(f.name) for f in schema.fields])
 
 
@@ -70,8 +70,19 @@ def encode_messages(df: DataFrame, key: Column | None, cols: list[str]) -> DataF
 
 
 def parsed_json(value: Column) -> Column:
-    """The value as a VARIANT; null when it is not valid JSON."""
-    return F.try_parse_json(value)
+    """The value as a VARIANT; null when it is not valid JSON.
+
+    The parser stops after the first value, so the text is read as the only item of a
+    list: then text after the value, or a second value, makes it invalid.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    only = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(only, F.try_variant_get(listed, "$[0]", "variant"))
+
+
+def valid_json(value: Column) -> Column:
+    """The text itself when it is valid JSON, else null."""
+    return F.when(parsed_json(value).isNotNull(), value)
 
 
 def json_type(variant: Column, path: str) -> Column:

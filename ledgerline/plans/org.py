@@ -23,7 +23,6 @@ from ledgerline.operators.windows import with_row_index
 from ledgerline.session import checkpoint_root
 
 STEP = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("seq", T.LongType())])
-MAX_LEVELS = 10_000
 
 
 def _step(kind: int, seq: Column) -> Column:
@@ -38,28 +37,33 @@ def tree_names(edges: DataFrame, members: DataFrame) -> DataFrame:
             .where(F.col("name").isNotNull()).distinct())
 
 
-def flatten_hierarchy(edges: DataFrame, members: DataFrame, root_name: str,
-                      max_levels: int = MAX_LEVELS) -> DataFrame:
+def flatten_hierarchy(edges: DataFrame, members: DataFrame, root_name: str) -> DataFrame:
     """Pre-order listing from the department named ``root_name`` (ignoring case):
     each department, then its members by seq, then its sub-departments by seq.
 
-    Columns: pos, depth, kind ('department' or 'employee'), name, eid.
+    Columns: pos, depth, kind ('department' or 'employee'), name, eid.  A department
+    that is placed below itself raises an error.
     """
     checkpoint_root(edges.sparkSession)
     roots = (tree_names(edges, members).where(F.lower("name") == F.lit(root_name.lower()))
              .select("name", F.lit(0).alias("depth"),
-                     F.array().cast(T.ArrayType(STEP)).alias("path")))
+                     F.array().cast(T.ArrayType(STEP)).alias("path"), F.array("name").alias("above")))
     links = edges.select(F.col("parent").alias("_parent"), F.col("department").alias("_child"),
                          F.col("seq").alias("_seq"))
     frontier = roots.checkpoint(eager=True)
     levels = [frontier]
-    for _ in range(max_levels):
+    while True:
         children = (frontier.join(links, F.col("name") == F.col("_parent"))
                     .select(F.col("_child").alias("name"), (F.col("depth") + 1).alias("depth"),
-                            F.concat("path", F.array(_step(1, F.col("_seq")))).alias("path")))
+                            F.concat("path", F.array(_step(1, F.col("_seq")))).alias("path"),
+                            F.concat("above", F.array("_child")).alias("above"),
+                            F.array_contains("above", F.col("_child")).alias("cyclic")))
         frontier = children.checkpoint(eager=True)
         if frontier.isEmpty():
             break
+        if not frontier.where("cyclic").isEmpty():
+            raise ValueError("a department is placed below itself")
+        frontier = frontier.drop("cyclic")
         levels.append(frontier)
     departments = levels[0]
     for level in levels[1:]:
@@ -104,6 +108,8 @@ def extend_hierarchy(edges: DataFrame, members: DataFrame, edits: DataFrame
     decided = checked.join(claims, "ldept", "left")
     home = F.coalesce(F.col("lparent_now"), F.col("claim.lparent"))
     verdict = (F.when(F.col("parent_known").isNull(), F.lit("unknown_parent"))
+               # A name in the tree without a parent is its root, which has its place.
+               .when(F.col("dept_exists") & F.col("lparent_now").isNull(), F.lit("placed_elsewhere"))
                .when(F.col("lparent") != home, F.lit("placed_elsewhere"))
                .otherwise(F.lit("accepted")))
     verdicts = decided.withColumn("verdict", verdict)

@@ -78,10 +78,9 @@ def exact_mean(s: Column, n: Column) -> Column:
 
 def genre_averages(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
     """Unrounded mean rating per recoded genre, with no range check."""
-    per_movie = rating_partials(ratings, "movieId")
-    return (genre_tokens(catalog, recode=True).join(per_movie, "movieId")
-            .groupBy("genre").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
-            .select("genre", exact_mean(F.col("s"), F.col("n")).alias("average_rating")))
+    per_movie = ratings.groupBy("movieId").agg(F.sum("rating").alias("s"), F.count("rating").alias("n"))
+    return (genre_tokens(catalog, recode=True).join(per_movie, "movieId").groupBy("genre")
+            .agg(F.try_divide(F.sum("s"), F.sum("n")).alias("average_rating")))
 
 
 def enrich_ratings(ratings: DataFrame, catalog: DataFrame, profiles: DataFrame,
@@ -357,14 +356,12 @@ def run_rating_row_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_rating_mean(spark: SparkSession, base_dir: str) -> DataFrame:
     ratings = read_table(spark, base_dir, "movie_ratings")
-    return ratings.agg(exact_mean(F.sum(exact_decimal("rating")), F.count("rating"))
-                       .alias("mean_rating"))
+    return ratings.agg(F.avg("rating").alias("mean_rating"))
 
 
 def run_rating_mean_by_movie(spark: SparkSession, base_dir: str) -> DataFrame:
-    partials = rating_partials(read_table(spark, base_dir, "movie_ratings"), "movieId")
-    return partials.select("movieId", F.col("rows").alias("n_rows"),
-                           exact_mean(F.col("s"), F.col("n")).alias("mean_rating"))
+    ratings = read_table(spark, base_dir, "movie_ratings")
+    return ratings.groupBy("movieId").agg(F.count(F.lit(1)).alias("n_rows"), F.avg("rating").alias("mean_rating"))
 
 
 def run_any_rows_sample(spark: SparkSession, base_dir: str, n: int = 1000) -> DataFrame:

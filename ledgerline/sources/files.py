@@ -129,7 +129,7 @@ def write_text(df: DataFrame, path: str, mode: str = "overwrite",
     if partition_by:
         text_cols = [c for c in df.columns if c not in (split_by or [])]
         (df.hint("rebalance", *partition_by).select(*text_cols).write.mode(mode)
-         .partitionBy(*partition_by).text(path))
+         .option("partitionOverwriteMode", "static").partitionBy(*partition_by).text(path))
     else:
         df.write.mode(mode).text(path)
 

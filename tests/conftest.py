@@ -30,14 +30,13 @@ def data_root() -> str:
 def spark() -> SparkSession:
     builder = (SparkSession.builder.master("local[*]").appName("ledgerline-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ledgerline-ckpt-"))
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="ledgerline-wh-")))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ledgerline-ckpt-"))
     yield session
 
 

@@ -1,3 +1,5 @@
+import pytest
+
 from ledgerline.plans import org as O
 
 
@@ -33,3 +35,17 @@ def test_extend_rules(spark):
     assert new == [("ROOT", "c", 4)]
     added = sorted(r.eid for r in next_members.where("department = 'c'").collect())
     assert added == [20, 21]
+
+
+def test_root_stays_at_the_top(spark):
+    edges, members = _tree(spark)
+    edits = spark.createDataFrame([(1, 1, "A", "Root", None, None)],
+                                  "edit_id long, seq long, parent string, department string, eid long, ename string")
+    assert O.extend_hierarchy(edges, members, edits)[0].first().verdict == "placed_elsewhere"
+
+
+def test_cycle_is_an_error(spark):
+    edges, members = _tree(spark)
+    cyclic = edges.union(spark.createDataFrame([("A1", "A", 1)], edges.schema))
+    with pytest.raises(ValueError, match="below itself"):
+        O.flatten_hierarchy(cyclic, members, "Root")

@@ -95,10 +95,11 @@ def test_late_record_inside_and_beyond_watermark(spark, tmp_path):
 
     land("p1", [(0, 1, 1.0), (1, 45, 2.0)])           # watermark moves to 35 s
     run()
-    land("p2", [(2, 38, 4.0), (3, 3, 8.0)])           # 38 s revises an open window; 3 s is too late
+    # 38 s and 32 s revise an open window, one before the watermark; 3 s is too late.
+    land("p2", [(2, 38, 4.0), (3, 3, 8.0), (4, 32, 16.0)])
     run()
     got = {r.window_start.second: r.totalAmount for r in J.latest_window_totals(spark, str(out)).collect()}
-    assert got == {0: 1.0, 30: 4.0, 40: 2.0}
+    assert got == {0: 1.0, 30: 20.0, 40: 2.0}
 
 
 def test_replay_publishes_each_row_once_in_order(spark, small_dir, tmp_path):
@@ -124,3 +125,30 @@ def test_replay_publishes_each_row_once_in_order(spark, small_dir, tmp_path):
     published = spark.read.parquet(out)
     ids = sorted(r.idx for r in published.collect())
     assert ids == list(range(len(ids))) and len(ids) == 60
+
+
+def test_lagging_partitions_lose_nothing(spark, check_sql, small_dir, tmp_path):
+    """One micro-batch per broker partition: later batches hold much older records."""
+    records = read_table(spark, small_dir, "topic_messages")
+    landing = tmp_path / "topic_messages.parquet"
+    for part in [r.partition for r in records.select("partition").distinct().collect()]:
+        records.where(F.col("partition") == part).coalesce(1).write.mode("append").parquet(str(landing))
+    stream = landed_records(spark, str(landing), max_files_per_trigger=1)
+    J.dedup_job(stream, str(tmp_path / "out"), str(tmp_path / "ckpt"), {"availableNow": True}).awaitTermination()
+    kept = spark.read.parquet(str(tmp_path / "out"))
+    assert kept.select("batch_id").distinct().count() > 1
+    check_sql(kept.drop("batch_id"), J.REPLAYED_RECORD_DEDUP_SQL, small_dir)
+
+
+def test_missing_snapshot_stops_the_sums(spark, tmp_path):
+    sums = spark.createDataFrame([("a", 1.0)], "k string, s double")
+    J._merge_into_snapshot(sums, str(tmp_path), 0, ["k"], ["s"])
+    assert J._merge_into_snapshot(sums, str(tmp_path), 1, ["k"], ["s"]).first().s == 2.0
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        J._merge_into_snapshot(sums, str(tmp_path), 5, ["k"], ["s"])
+
+
+def test_stream_reads_a_folder_of_part_files(spark, check_sql, small_dir, tmp_path):
+    read_table(spark, small_dir, "topic_messages").repartition(3).write.parquet(
+        str(tmp_path / "topic_messages.parquet"))
+    check_sql(J.run_replayed_record_dedup(spark, str(tmp_path)), J.REPLAYED_RECORD_DEDUP_SQL, small_dir)

@@ -24,6 +24,8 @@ from ledgerline.sources.tables import read_table
 TRAINING_ROWS = 20_000
 TREES, DEPTH, BINS, RATE, SMOOTHING = 60, 4, 64, 0.2, 5.0
 
+STATISTICS = 12
+
 # Classes of UTF-8 bytes: 0 letters, 1 capitals, 2 digits, 3 white space, 4 sentence
 # marks, 5 other signs.
 BYTE_CLASS = np.zeros(256, dtype=np.uint8)
@@ -35,7 +37,7 @@ for _members, _kind in ((b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", 1), (b"0123456789", 2),
 def statistics(text: str) -> list[float]:
     """What the trees see of a text.  An empty text has zeros throughout."""
     if not text:
-        return [0.0] * 12
+        return [0.0] * STATISTICS
     data = np.frombuffer(text.encode(), dtype=np.uint8)
     small, capitals, digits, spaces, marks, signs = np.bincount(BYTE_CLASS[data], minlength=6) / len(data)
     words = text.split()
@@ -128,7 +130,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> Tree
     # The sample is bounded by ``most`` rows of two numbers, so it can be broadcast.
     found = (docs.select("doc_id", content().alias("text")).join(F.broadcast(chosen), "doc_id")
              .select("doc_id", described("text").alias("row"), "quality").orderBy("doc_id", "row", "quality").collect())
-    return grow(np.array([r.row for r in found]).reshape(len(found), -1),
+    return grow(np.array([r.row for r in found]).reshape(-1, STATISTICS),
                 np.array([r.quality for r in found], dtype=float))
 
 
@@ -136,8 +138,7 @@ def score(trees: Trees, text: str | Column = "text") -> Column:
     """The quality of each text, 0 to 1; a null text counts as empty."""
     @F.pandas_udf("double")
     def scored(texts: pd.Series) -> pd.Series:
-        rows = np.array([statistics(text) for text in texts]).reshape(len(texts), -1)
-        return pd.Series(trees.score(rows) if len(rows) else [], dtype=float)
+        return pd.Series(trees.score(np.array(texts.map(statistics).tolist()).reshape(-1, STATISTICS)), dtype=float)
 
     return scored(content(text))
 

@@ -56,12 +56,11 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     Of rows that repeat that id as well, any one stays.
     """
-    digest = F.sha2(content(text_col), 256)
-    groups = copy_groups(docs, id_col, text_col).select(
-        F.col("keep_id").alias("__keep"), F.col("text_sha256").alias("__digest"))
-    same = F.col(id_col).eqNullSafe(F.col("__keep")) & (F.col("__sha") == F.col("__digest"))
-    return (docs.withColumn("__sha", digest).join(groups, same, "left_semi")
-            .dropDuplicates([id_col, "__sha"]).drop("__sha"))
+    # One key for id and digest, so that the join's partitioning also serves the last step.
+    key = lambda digest, id_: F.concat_ws(":", digest, F.col(id_).cast("string"))
+    kept = copy_groups(docs, id_col, text_col).select(key(F.col("text_sha256"), "keep_id").alias("__key"))
+    return (docs.withColumn("__key", key(F.sha2(content(text_col), 256), id_col))
+            .join(kept, "__key", "left_semi").dropDuplicates(["__key"]).drop("__key"))
 
 
 def run_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -13,13 +13,15 @@ of all requests never lands in a single task.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.plans.messages import parsed_json, topic_records
+from ledgerline.session import fresh_folder
+from ledgerline.sources import files
 from ledgerline.sources.tables import read_table
 
 ROOM_COLUMNS = ["roomID", "roomNo", "floorNo", "roomType", "roomStatus", "price"]
@@ -73,51 +75,59 @@ class Allocation:
     checkins: DataFrame
 
 
-def allocate_rooms(messages: DataFrame, rooms: DataFrame, as_of: dt.date) -> Allocation:
-    """Decide 'room-allocations' requests in arrival order.
-
-    The first failing rule gives the verdict: invalid, bad_guest_count,
-    bad_id_proof, unknown_room, room_unavailable; among the remaining requests
-    for a room the earliest is accepted and the later ones are superseded.
-    """
+def allocation_requests(messages: DataFrame, rooms: DataFrame) -> DataFrame:
+    """'room-allocations' requests with their room and the first ``rule`` that they break:
+    invalid, bad_guest_count, bad_id_proof or unknown_room."""
     records = topic_records(messages, "room-allocations")
     body = F.from_json(F.col("value"), ALLOCATION_REQUEST)
     requests = records.select(
-        "partition", "offset", arrival_order().alias("ord"),
-        parsed_json(F.col("value")).isNotNull().alias("json_ok"),
+        "timestamp", "partition", "offset", parsed_json(F.col("value")).isNotNull().alias("json_ok"),
         body["roomNo"].alias("roomNo"), body["guests"].alias("guests"),
         body["endDate"].alias("endDate"))
-    room_state = rooms.select("roomNo", "roomID", "roomStatus")
-    with_room = requests.join(room_state, "roomNo", "left")
-    guest_count = F.size("guests")
     bad_proof = F.exists("guests", lambda g: ~F.coalesce(g["idProof"].rlike(BASE64_TEXT),
                                                          F.lit(False)))
     rule = (F.when(~F.col("json_ok") | F.col("roomNo").isNull() | F.col("guests").isNull()
                    | F.col("endDate").isNull(), F.lit("invalid"))
-            .when((guest_count < 1) | (guest_count > MAX_GUESTS), F.lit("bad_guest_count"))
+            .when(~F.size("guests").between(1, MAX_GUESTS), F.lit("bad_guest_count"))
             .when(bad_proof, F.lit("bad_id_proof"))
-            .when(F.col("roomID").isNull(), F.lit("unknown_room"))
-            .when(F.col("roomStatus") != "AVAILABLE", F.lit("room_unavailable")))
-    ruled = with_room.withColumn("rule", rule)
+            .when(F.col("roomID").isNull(), F.lit("unknown_room")))
+    return (requests.join(rooms.select("roomNo", "roomID", "roomStatus"), "roomNo", "left")
+            .withColumn("rule", rule).drop("json_ok"))
+
+
+def decide_allocations(messages: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Requests with their ``verdict``, in arrival order: the first rule broken, or
+    room_unavailable; among the remaining requests for a room the earliest is accepted
+    and the later ones are superseded."""
+    taken = F.when(F.col("roomStatus") != "AVAILABLE", F.lit("room_unavailable"))
+    ruled = (allocation_requests(messages, rooms).withColumn("ord", arrival_order())
+             .withColumn("rule", F.coalesce("rule", taken)))
     winners = (ruled.where(F.col("rule").isNull()).groupBy("roomNo")
                .agg(F.min("ord").alias("winner")))
-    decided = ruled.join(winners, "roomNo", "left").withColumn(
-        "verdict", F.coalesce(F.col("rule"), F.when(F.col("ord") == F.col("winner"), "accepted")
-                              .otherwise("superseded")))
+    verdict = F.coalesce("rule", F.when(F.col("ord") == F.col("winner"), "accepted").otherwise("superseded"))
+    return ruled.join(winners, "roomNo", "left").withColumn("verdict", verdict).drop("ord", "winner", "rule")
+
+
+def allocation_changes(decided: DataFrame, rooms: DataFrame, start: Column, status: Column | None = None
+                       ) -> Allocation:
+    """What accepted requests change; ``start`` is the first day of their bookings and
+    ``status`` that of their guests, ACTIVE unless given."""
+    status = F.lit("ACTIVE") if status is None else status
     verdicts = decided.select("partition", "offset", "roomNo",
-                              F.when(F.col("guests").isNotNull(), guest_count).cast("int")
+                              F.when(F.col("guests").isNotNull(), F.size("guests")).cast("int")
                               .alias("guest_count"), "verdict")
     accepted = decided.where(F.col("verdict") == "accepted")
-    guests = accepted.select("partition", "offset", "roomNo", "roomID", "endDate",
+    guests = accepted.select("partition", "offset", "roomNo", "roomID", "endDate", start.alias("startDate"),
+                             status.alias("guestStatus"),
                              F.posexplode("guests").alias("position", "g"))
     guest_id = F.abs(F.xxhash64(F.lit("guest"), "partition", "offset", "position"))
     new_guests = guests.select(
         guest_id.alias("guestId"), F.col("g.name").alias("name"), F.col("g.email").alias("email"),
         F.col("g.address").alias("address"), "roomNo",
-        F.unbase64(F.col("g.idProof")).alias("idProof"), F.lit("ACTIVE").alias("guestStatus"))
+        F.unbase64(F.col("g.idProof")).alias("idProof"), "guestStatus")
     bookings = guests.where(F.col("position") == 0).select(
         F.abs(F.xxhash64(F.lit("booking"), "partition", "offset")).alias("bookingId"),
-        guest_id.alias("guestId"), "roomID", "roomNo", F.lit(as_of).alias("startDate"),
+        guest_id.alias("guestId"), "roomID", "roomNo", "startDate",
         F.col("endDate").try_cast("date").alias("endDate"))
     checkins = guests.select("partition", "offset", F.col("position").cast("int"),
                              F.col("g.name").alias("name"), F.col("g.email").alias("email"))
@@ -129,6 +139,23 @@ def allocate_rooms(messages: DataFrame, rooms: DataFrame, as_of: dt.date) -> All
     return Allocation(verdicts, new_rooms, new_guests, bookings, checkins)
 
 
+def allocate_rooms(messages: DataFrame, rooms: DataFrame, as_of: dt.date) -> Allocation:
+    """Decide the requests in arrival order; bookings start ``as_of``."""
+    return allocation_changes(decide_allocations(messages, rooms), rooms, F.lit(as_of))
+
+
+def store_allocation(made: Allocation, out_dir: str) -> Allocation:
+    """Store each table below ``out_dir`` and return the stored ones."""
+    return Allocation(**{f.name: files.store(getattr(made, f.name), f"{out_dir}/{f.name}") for f in fields(made)})
+
+
+def allocation_job(messages: DataFrame, rooms: DataFrame, as_of: dt.date, out_dir: str) -> Allocation:
+    """Decide once, then store the verdicts, the next room snapshot, the new guests, their
+    bookings and the check-in events."""
+    decided = files.store(decide_allocations(messages, rooms), f"{out_dir}/decisions")
+    return store_allocation(allocation_changes(decided, rooms, F.lit(as_of)), out_dir)
+
+
 # --- check-out and expiry ------------------------------------------------------------
 
 def check_out(room_numbers: DataFrame, rooms: DataFrame, guests: DataFrame
@@ -150,6 +177,13 @@ def check_out(room_numbers: DataFrame, rooms: DataFrame, guests: DataFrame
     return new_rooms, new_guests
 
 
+def check_out_job(room_numbers: DataFrame, rooms: DataFrame, guests: DataFrame, out_dir: str
+                  ) -> tuple[DataFrame, DataFrame]:
+    """Check out and store the next (rooms, guests) snapshots."""
+    new_rooms, new_guests = check_out(room_numbers, rooms, guests)
+    return files.store(new_rooms, f"{out_dir}/rooms"), files.store(new_guests, f"{out_dir}/guests")
+
+
 def checkout_requests(messages: DataFrame) -> DataFrame:
     """Room numbers named by valid 'room-checkouts' records."""
     records = topic_records(messages, "room-checkouts")
@@ -171,6 +205,14 @@ def expire_bookings(bookings: DataFrame, rooms: DataFrame, guests: DataFrame, to
     return ending, new_rooms, new_guests
 
 
+def expiry_job(bookings: DataFrame, rooms: DataFrame, guests: DataFrame, today: dt.date, out_dir: str
+               ) -> DataFrame:
+    """Store the report of bookings that end today, then check out their rooms; returns the report."""
+    ending = files.store(bookings_ending(bookings, today), f"{out_dir}/ending")
+    check_out_job(ending.select("roomNo"), rooms, guests, out_dir)
+    return ending
+
+
 # --- room changes ---------------------------------------------------------------------
 
 def apply_room_changes(rooms: DataFrame, messages: DataFrame) -> DataFrame:
@@ -188,17 +230,17 @@ def apply_room_changes(rooms: DataFrame, messages: DataFrame) -> DataFrame:
     changes = (records.select(arrival_order().alias("ord"), body.alias("c"))
                .select("ord", "c.*")
                .where(F.col("op").isNotNull() & F.col("roomID").isNotNull()))
-    fields = F.struct("roomNo", "floorNo", "roomType", "roomStatus", "price")
+    values = F.struct("roomNo", "floorNo", "roomType", "roomStatus", "price")
     last_delete = (changes.where(F.col("op") == "delete").groupBy("roomID")
                    .agg(F.max("ord").alias("deleted_at")))
     after = (changes.join(last_delete, "roomID", "left")
              .where(F.col("deleted_at").isNull() | (F.col("ord") > F.col("deleted_at"))))
 
     def first_of(op: str) -> Column:
-        return F.min_by(F.struct("ord", fields.alias("f")), F.when(F.col("op") == op, F.col("ord")))
+        return F.min_by(F.struct("ord", values.alias("f")), F.when(F.col("op") == op, F.col("ord")))
 
     def last_of(op: str) -> Column:
-        return F.max_by(F.struct("ord", fields.alias("f")), F.when(F.col("op") == op, F.col("ord")))
+        return F.max_by(F.struct("ord", values.alias("f")), F.when(F.col("op") == op, F.col("ord")))
 
     folded = after.groupBy("roomID").agg(
         F.max("deleted_at").alias("deleted_at"),
@@ -269,9 +311,14 @@ def checkin_notices(checkins: DataFrame, menu: DataFrame) -> DataFrame:
                     F.inline(notices)))
 
 
-def write_outbox(notices: DataFrame, path: str) -> None:
-    """Append notices to an outbox table; delivery is a separate concern."""
-    notices.write.mode("append").parquet(path)
+def menu_digest_job(guests: DataFrame, menu: DataFrame, outbox: str) -> DataFrame:
+    """Put the menu messages into an outbox table; sending them is left to others."""
+    return files.store(menu_digest(guests, menu), outbox)
+
+
+def checkin_notice_job(checkins: DataFrame, menu: DataFrame, outbox: str) -> DataFrame:
+    """Put the check-in notices into an outbox table."""
+    return files.store(checkin_notices(checkins, menu), outbox)
 
 
 # --- jobs over the named tables ------------------------------------------------------------
@@ -288,24 +335,26 @@ def run_active_guest_list(spark: SparkSession, base_dir: str) -> DataFrame:
     return active_guests(read_table(spark, base_dir, "hotel_guests"))
 
 
-def _allocation(spark: SparkSession, base_dir: str) -> Allocation:
-    return allocate_rooms(read_table(spark, base_dir, "topic_messages"),
-                          read_table(spark, base_dir, "hotel_rooms"), ALLOCATION_AS_OF)
+def stored_allocation(spark: SparkSession, base_dir: str) -> Allocation:
+    """Run the allocation job into a fresh folder."""
+    return allocation_job(read_table(spark, base_dir, "topic_messages"), read_table(spark, base_dir, "hotel_rooms"),
+                          ALLOCATION_AS_OF, fresh_folder(spark, "room-allocation"))
 
 
 def run_room_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _allocation(spark, base_dir).verdicts
+    return stored_allocation(spark, base_dir).verdicts
 
 
 def run_guest_check_out(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, guests = check_out(checkout_requests(read_table(spark, base_dir, "topic_messages")),
-                          read_table(spark, base_dir, "hotel_rooms"),
-                          read_table(spark, base_dir, "hotel_guests"))
+    _, guests = check_out_job(checkout_requests(read_table(spark, base_dir, "topic_messages")),
+                              read_table(spark, base_dir, "hotel_rooms"),
+                              read_table(spark, base_dir, "hotel_guests"), fresh_folder(spark, "check-out"))
     return guests.select("guestId", "roomNo", "guestStatus")
 
 
 def run_booking_expiry(spark: SparkSession, base_dir: str) -> DataFrame:
-    return bookings_ending(_allocation(spark, base_dir).bookings, EXPIRY_DAY)
+    made = stored_allocation(spark, base_dir)
+    return expiry_job(made.bookings, made.rooms, made.new_guests, EXPIRY_DAY, fresh_folder(spark, "expiry"))
 
 
 def run_room_changes_apply(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.text import WORD, split_drop_trailing_empty
+from ledgerline.session import fresh_folder
+from ledgerline.sources import files
 from ledgerline.sources.tables import read_table
+from ledgerline.sources.topics import Publish, topic_folder
 
 RECORD_ID = ["topic", "partition", "offset"]
 
@@ -129,9 +132,14 @@ def quarantine_sales(messages: DataFrame) -> DataFrame:
                           reason.alias("reason"), *fields)
 
 
-def write_quarantine(quarantined: DataFrame, path: str, mode: str = "append") -> None:
-    """Store invalid records with their reason; valid ones carry on downstream."""
-    (quarantined.where(F.col("status") == "invalid").write.mode(mode).parquet(path))
+def quarantine_job(messages: DataFrame, out_dir: str) -> DataFrame:
+    """Store good and bad sales records apart; returns all of them as stored.
+
+    ``<out_dir>/status=invalid`` is the quarantine table.  A rerun replaces both parts.
+    """
+    split = quarantine_sales(messages)
+    split.write.mode("overwrite").partitionBy("status").parquet(out_dir)
+    return files.read_parquet(messages.sparkSession, out_dir, split.schema).select(split.columns)
 
 
 # --- routing and consolidation ---------------------------------------------------
@@ -182,6 +190,23 @@ def consolidated_topic_rows(consolidated: DataFrame) -> DataFrame:
                                                   F.col("key").alias("messageKey"))).alias("value"))
 
 
+def routing_job(messages: DataFrame, out_dir: str, publish: Publish | None = None) -> DataFrame:
+    """Store every routing decision, rejects with their reason, and publish the routed records.
+
+    Without a publisher the records are left in ``<out_dir>/published``.  Returns the decisions.
+    """
+    routed = files.store(route_messages(messages), f"{out_dir}/routed")
+    (publish or topic_folder(f"{out_dir}/published"))(routed_topic_rows(routed))
+    return routed
+
+
+def consolidation_job(topic_rows: DataFrame, out_dir: str, publish: Publish | None = None) -> DataFrame:
+    """Merge the routed topics and publish the result; returns the merged records."""
+    merged = files.store(consolidate_topics(topic_rows), f"{out_dir}/consolidated")
+    (publish or topic_folder(f"{out_dir}/consolidated_messages"))(consolidated_topic_rows(merged))
+    return merged
+
+
 # --- message text ------------------------------------------------------------------
 
 def inbound_texts(messages: DataFrame) -> DataFrame:
@@ -229,16 +254,18 @@ def run_rating_message_decoding(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def run_sales_message_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quarantine_sales(_messages(spark, base_dir))
+    return quarantine_job(_messages(spark, base_dir), fresh_folder(spark, "sales-records"))
 
 
 def run_message_routing(spark: SparkSession, base_dir: str) -> DataFrame:
-    return route_messages(_messages(spark, base_dir))
+    return routing_job(_messages(spark, base_dir), fresh_folder(spark, "routing"))
 
 
 def run_message_consolidation(spark: SparkSession, base_dir: str) -> DataFrame:
-    routed = routed_topic_rows(route_messages(_messages(spark, base_dir)))
-    return consolidate_topics(routed)
+    """Route the inbound records, then merge what was published to the routed topics."""
+    out = fresh_folder(spark, "consolidation")
+    routing_job(_messages(spark, base_dir), out)
+    return consolidation_job(spark.read.parquet(f"{out}/published"), out)
 
 
 def run_message_word_total(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -251,9 +278,6 @@ def run_message_word_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_transactions_user_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Join transactions to profiles, write headed CSV, return what was written."""
-    from ledgerline.session import fresh_folder
-    from ledgerline.sources import files
-
     path = fresh_folder(spark, "transactions-users")
     joined = transactions_with_users(_messages(spark, base_dir),
                                      read_table(spark, base_dir, "viewer_profiles"))

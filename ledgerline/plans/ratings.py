@@ -218,6 +218,18 @@ def merge_duplicates(catalog: DataFrame) -> DataFrame:
                          F.when(F.size("g") > 0, F.array_join("g", "|")).alias("genres"))
 
 
+def merge_genres(catalog: DataFrame) -> DataFrame:
+    """One row per movieId and title that lists each genre token of its rows once, sorted.
+
+    Repeated genres strings are dropped before they are gathered, so a title that is
+    repeated many times does not make a long list.
+    """
+    tokens = F.flatten(F.transform(F.collect_set("genres"), lambda g: split_keep_empty(g, r"\|")))
+    merged = catalog.groupBy("movieId", "title").agg(F.array_sort(F.array_distinct(tokens)).alias("g"))
+    return merged.select("movieId", "title",
+                         F.when(F.size("g") > 0, F.array_join("g", "|")).alias("genres"))
+
+
 def duplicate_audit(catalog: DataFrame, key: str = "movieId") -> DataFrame:
     """Rows before, distinct keys after and rows removed."""
     return (catalog.agg(F.count(F.lit(1)).alias("rows_before"),
@@ -337,6 +349,10 @@ def run_user_rating_lists(spark: SparkSession, base_dir: str) -> DataFrame:
     return user_rating_lists(read_table(spark, base_dir, "movie_ratings"))
 
 
+def run_catalog_genre_union(spark: SparkSession, base_dir: str) -> DataFrame:
+    return merge_genres(read_table(spark, base_dir, "movie_catalog"))
+
+
 def run_catalog_dedupe_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
     return dedupe_by_key(read_table(spark, base_dir, "movie_catalog"))
 
@@ -495,3 +511,8 @@ UNION ALL SELECT movieId, title FROM movie_metadata"""
 TITLE_UNION_DISTINCT_SQL = """
 SELECT CAST(movieId AS VARCHAR) AS movieId, title FROM movie_catalog
 UNION SELECT movieId, title FROM movie_metadata"""
+
+CATALOG_GENRE_UNION_SQL = """
+WITH g AS (SELECT movieId, title, flatten(list(string_split(genres, '|')) FILTER (genres IS NOT NULL)) AS t
+           FROM movie_catalog GROUP BY movieId, title)
+SELECT movieId, title, array_to_string(list_sort(list_distinct(t)), '|') AS genres FROM g"""

@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.joins import join_cross_bounded
 from ledgerline.sources.tables import read_table
 
 SALES_COLUMNS = ["Store", "Dept", "Date", "Weekly_Sales", "IsHoliday"]
@@ -98,11 +97,11 @@ def holiday_metrics(enriched: DataFrame) -> DataFrame:
 def store_department_grid(stores: DataFrame, sales: DataFrame) -> DataFrame:
     """Every directory row paired with every department seen in sales.
 
-    Departments are a short list; it is size-checked and broadcast, so the
-    directory is never shuffled for the product.
+    Departments are a short list; adaptive execution broadcasts it once its size is
+    measured, so the directory is not shuffled for the product.
     """
     departments = sales.where(F.col("Dept").isNotNull()).select("Dept").distinct()
-    return join_cross_bounded(stores.select("Store", "Type", "Size"), departments)
+    return stores.select("Store", "Type", "Size").crossJoin(departments)
 
 
 def week_gaps(sales: DataFrame) -> DataFrame:

@@ -45,6 +45,12 @@ def salary_at_least(staff: DataFrame, bound: int) -> DataFrame:
     return staff.where(F.col("salary") >= bound).select("id", "username", "department", "salary")
 
 
+def pay_band(staff: DataFrame, prefix: str, above: int, below: int) -> DataFrame:
+    """Staff of departments that begin with ``prefix`` and who earn strictly between the bounds."""
+    return staff.where(F.col("department").startswith(prefix) & (F.col("salary") > above)
+                       & (F.col("salary") < below)).select("id", "username", "department", "salary")
+
+
 def city_matches(staff: DataFrame, city: str) -> DataFrame:
     """Rows whose city equals ``city`` with both lower-cased; spaces are kept."""
     return staff.where(F.lower(F.col("city")) == F.lower(F.lit(city))).select("id", "username", "city")
@@ -103,6 +109,10 @@ def run_salary_threshold_filter(spark: SparkSession, base_dir: str) -> DataFrame
     return salary_at_least(_staff(spark, base_dir), SALARY_BOUND)
 
 
+def run_staff_pay_band_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pay_band(_staff(spark, base_dir), "F", 60000, 100000)
+
+
 def run_staff_city_match(spark: SparkSession, base_dir: str) -> DataFrame:
     return city_matches(_staff(spark, base_dir), CITY_NAME)
 
@@ -125,5 +135,9 @@ FROM staff_accounts"""
 SALARY_THRESHOLD_FILTER_SQL = """
 SELECT id, username, department, salary FROM staff_accounts WHERE salary >= 60000"""
 
+STAFF_PAY_BAND_SEARCH_SQL = """
+SELECT id, username, department, salary FROM staff_accounts
+WHERE starts_with(department, 'F') AND salary > 60000 AND salary < 100000"""
+
 STAFF_CITY_MATCH_SQL = """
 SELECT id, username, city FROM staff_accounts WHERE lower(city) = lower('JUNIPER FALLS')"""

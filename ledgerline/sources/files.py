@@ -7,13 +7,17 @@ reordered or extra column in a file cannot shift values into the wrong field.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# The Avro source ships with Spark as an external module; the short name needs
-# the module on the classpath, the file-format class works once its jar is present.
-AVRO_FORMATS = ("avro", "org.apache.spark.sql.avro.AvroFileFormat")
+# The Avro source is an external module of Spark; its class name also works where only the
+# jar is present and the short name is not registered.
+AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
 _CSV_OPTIONS = {
     "header": "true",
@@ -35,14 +39,16 @@ def conform(df: DataFrame, schema: T.StructType, renames: dict[str, str] | None
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             infer: bool = False) -> DataFrame:
+             infer: bool = False, line_breaks: bool = True) -> DataFrame:
     """Headed CSV with doubled-quote escapes and quoted line breaks.
 
     With a schema, the header names bind the columns (not their positions) and
     each value is converted to the declared type.  Without one, every column is a
-    string unless ``infer`` asks Spark to sample the types.
+    string unless ``infer`` asks Spark to sample the types.  Values that hold line
+    breaks make each file one task's work; ``line_breaks=False`` promises that there
+    are none, so that large files are split.
     """
-    reader = spark.read.options(**_CSV_OPTIONS)
+    reader = spark.read.options(**_CSV_OPTIONS).option("multiLine", str(line_breaks).lower())
     if schema is None:
         return reader.option("inferSchema", str(infer).lower()).csv(path)
     return conform(reader.csv(path), schema)
@@ -81,6 +87,12 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet, replacing an earlier attempt, and return what was written."""
+    write_parquet(df, path)
+    return read_parquet(df.sparkSession, path, df.schema)
+
+
 def write_partitioned(df: DataFrame, path: str, keys: list[str], mode: str = "overwrite",
                       fmt: str = "parquet", replace: str = "static") -> None:
     """One folder per key value.
@@ -98,24 +110,11 @@ def write_partitioned(df: DataFrame, path: str, keys: list[str], mode: str = "ov
 
 
 def write_avro(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    last_error: Exception | None = None
-    for fmt in AVRO_FORMATS:
-        try:
-            df.write.mode(mode).format(fmt).save(path)
-            return
-        except Exception as error:  # the short name is missing without the module
-            last_error = error
-    raise RuntimeError("no Avro writer available") from last_error
+    df.write.mode(mode).format(AVRO_FORMAT).save(path)
 
 
 def read_avro(spark: SparkSession, path: str) -> DataFrame:
-    last_error: Exception | None = None
-    for fmt in AVRO_FORMATS:
-        try:
-            return spark.read.format(fmt).load(path)
-        except Exception as error:
-            last_error = error
-    raise RuntimeError("no Avro reader available") from last_error
+    return spark.read.format(AVRO_FORMAT).load(path)
 
 
 def write_text(df: DataFrame, path: str, mode: str = "overwrite",
@@ -134,9 +133,30 @@ def write_text(df: DataFrame, path: str, mode: str = "overwrite",
         df.write.mode(mode).text(path)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw lines as column ``value``."""
-    return spark.read.text(path)
+def read_lines(spark: SparkSession, path: str, skip_header: bool = False) -> DataFrame:
+    """Raw lines as column ``value``; ``skip_header`` leaves out the first line of each file.
+
+    Large files are split among tasks.  A task reads a piece of a file in order, so a
+    header is the first line of a piece that starts at the file's beginning.
+    """
+    lines = spark.read.text(path)
+    if not skip_header:
+        return lines
+
+    def data_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            pieces = np.stack([batch.column("file").to_numpy(), batch.column("start").to_numpy()])
+            changed = np.r_[last is None or (pieces[:, 0] != last).any(),
+                            (pieces[:, 1:] != pieces[:, :-1]).any(axis=0)]
+            last = pieces[:, -1]
+            yield batch.select(["value"]).filter(pa.array(~(changed & (pieces[1] == 0))))
+
+    return lines.select("value", F.xxhash64("_metadata.file_path").alias("file"),
+                        F.col("_metadata.file_block_start").alias("start")
+                        ).mapInArrow(data_lines, "value string")
 
 
 def preview(df: DataFrame, n: int = 20) -> DataFrame:

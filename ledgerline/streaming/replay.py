@@ -3,9 +3,10 @@
 The table is numbered once with a gap-free index (distributed, see
 :func:`ledgerline.operators.windows.with_row_index`) and written sorted by that
 index, so Parquet row-group statistics let each micro-batch read only its index
-range.  A ``rate`` source supplies the next indexes to publish; its offsets are
-checkpointed, so a restarted replay continues where it stopped without repeating
-rows, and once the index passes the last row the stream stays silent.
+range.  A ``rate-micro-batch`` source supplies the next indexes to publish, the same
+number in every batch, so a replay that was stopped does not catch up in a burst.  Its
+offsets are checkpointed: a restarted replay continues where it stopped without
+repeating rows, and once the index passes the last row the stream stays silent.
 """
 
 from __future__ import annotations
@@ -39,15 +40,14 @@ def write_replay_table(messages: DataFrame, path: str) -> None:
 
 
 def replay_job(spark: SparkSession, table_path: str, publish: Callable[[DataFrame, int], None],
-               checkpoint: str, rows_per_second: int = 1, trigger: dict | None = None
-               ) -> StreamingQuery:
-    """Publish the stored messages in idx order, ``rows_per_second`` at a time.
+               checkpoint: str, rows_per_batch: int = 1, every: str = "1 second") -> StreamingQuery:
+    """Publish the stored messages in idx order, ``rows_per_batch`` of them ``every`` interval.
 
-    ``publish(rows, batch_id)`` receives each micro-batch's messages; it should
+    ``publish(rows, batch_id)`` receives each micro-batch's messages sorted by idx; it should
     write idempotently per batch id (or to a Kafka sink via
     :func:`ledgerline.streaming.sources.write_topic` semantics).
     """
-    ticks = (spark.readStream.format("rate").option("rowsPerSecond", str(rows_per_second))
+    ticks = (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", str(rows_per_batch))
              .load())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -55,8 +55,8 @@ def replay_job(spark: SparkSession, table_path: str, publish: Callable[[DataFram
         if bounds is None or bounds.lo is None:
             return
         rows = (spark.read.parquet(table_path)
-                .where(F.col("idx").between(bounds.lo, bounds.hi)))
+                .where(F.col("idx").between(bounds.lo, bounds.hi)).orderBy("idx"))
         publish(rows, batch_id)
 
     return (ticks.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "1 second"})).start())
+            .trigger(processingTime=every).start())

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.plans import hotel as H
+from ledgerline.plans import hotel_desk as D
 from ledgerline.sources.tables import read_table
 
 CASES = [
@@ -87,7 +88,7 @@ def test_room_changes_update_of_missing_room_does_nothing(spark):
 
 
 def test_allocation_outputs(spark, small_dir):
-    alloc = H._allocation(spark, small_dir)
+    alloc = H.stored_allocation(spark, small_dir)
     accepted = alloc.verdicts.where("verdict = 'accepted'")
     assert accepted.groupBy("roomNo").count().where("count > 1").count() == 0
     n_guests = accepted.agg(F.sum("guest_count")).first()[0] or 0
@@ -138,3 +139,43 @@ def test_expiry_checks_out_rooms_ending_today(spark):
     assert {r.roomNo: r.roomStatus for r in new_rooms.collect()} == {101: "AVAILABLE", 102: "OCCUPIED"}
     assert {r.guestId: r.guestStatus for r in new_guests.collect()} == {1: "INACTIVE", 2: "INACTIVE", 3: "ACTIVE"}
     assert new_guests.columns == guests.columns and new_rooms.columns == rooms.columns
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_desk_equals_handling_records_one_by_one(spark, request, folder, tmp_path):
+    base = request.getfixturevalue(folder)
+    messages, rooms, guests = (read_table(spark, base, t) for t in ("topic_messages", "hotel_rooms", "hotel_guests"))
+    got = {(r.partition, r.offset): r.verdict
+           for r in D.desk_job(messages, rooms, guests, str(tmp_path)).collect()}
+    # The rules that need no order are those of the plain allocation.
+    rules = {(r.partition, r.offset): r for r in H.allocation_requests(messages, rooms).collect()}
+    free = {}
+    for r in rooms.collect():
+        free[r.roomNo] = free.get(r.roomNo, False) or r.roomStatus == "AVAILABLE"
+    leaving = {(r["at"].partition, r["at"].offset): r.roomNo for r in D.desk_checkouts(messages).collect()}
+    records = (messages.where("topic IN ('room-allocations', 'room-checkouts')")
+               .dropDuplicates(["topic", "partition", "offset"]).orderBy("timestamp", "topic", "partition", "offset"))
+    touched, expected, staying = {}, {}, {}
+    for m in records.collect():
+        key = (m.partition, m.offset)
+        if m.topic == "room-checkouts":
+            if key in leaving:
+                free[leaving[key]], staying[leaving[key]] = True, 0
+                touched[leaving[key]] = "AVAILABLE"
+            continue
+        rule, room = rules[key].rule, rules[key].roomNo
+        if rule is None:
+            rule = "accepted" if free[room] else "room_unavailable"
+            if free[room]:
+                free[room], staying[room], touched[room] = False, len(rules[key].guests), "OCCUPIED"
+        expected[key] = rule
+    assert got == expected and "accepted" in got.values()
+    for r in spark.read.parquet(f"{tmp_path}/rooms").collect():
+        assert touched.get(r.roomNo, r.roomStatus) == r.roomStatus
+    after = spark.read.parquet(f"{tmp_path}/guests")
+    new = after.join(guests.select("guestId"), "guestId", "left_anti").where("guestStatus = 'ACTIVE'")
+    assert ({r.roomNo: r["count"] for r in new.groupBy("roomNo").count().collect()}
+            == {room: n for room, n in staying.items() if n})
+    accepted = sum(v == "accepted" for v in got.values())
+    assert spark.read.parquet(f"{tmp_path}/bookings").count() == accepted
+    assert after.count() == guests.count() + spark.read.parquet(f"{tmp_path}/checkin_messages").count()

@@ -81,12 +81,23 @@ def test_quarantine_table_holds_only_invalid_records(spark, tmp_path):
     # Broker records made up for this test, one deliberately truncated.
     rows = [("weekly_sales", '{"Store":1,"Dept":2,"Date":"2021-01-04","Weekly_Sales":5,"IsHoliday":false}'),
             ("weekly_sales", '{"Store":1,"Dept"')]
-    quarantined = M.quarantine_sales(_messages(spark, rows))
-    path = str(tmp_path / "quarantine")
-    M.write_quarantine(quarantined, path)
-    M.write_quarantine(quarantined, path)
-    stored = spark.read.parquet(path).collect()
-    assert [(r.offset, r.reason) for r in stored] == [(1, "malformed"), (1, "malformed")]
+    for _ in range(2):                       # a rerun replaces the table
+        M.quarantine_job(_messages(spark, rows), str(tmp_path))
+    stored = spark.read.parquet(f"{tmp_path}/status=invalid").collect()
+    assert [(r.offset, r.reason) for r in stored] == [(1, "malformed")]
+
+
+def test_routing_and_consolidation_publish(spark, tmp_path):
+    # Messages made up for this test.
+    rows = [("inbound-messages", '{"messageType":"CloudMessage","message":"a","messageKey":"k1"}'),
+            ("inbound-messages", '{"messageType":"Other","message":"b","messageKey":"k2"}')]
+    sent = []
+    publish = lambda rows: sent.append([tuple(r) for r in rows.collect()])
+    routed = M.routing_job(_messages(spark, rows), str(tmp_path), publish)
+    assert sorted((r.offset, r.reject_reason) for r in routed.collect()) == [(0, None), (1, "unknown type")]
+    body = '{"message":"a","messageKey":"k1"}'
+    M.consolidation_job(M.routed_topic_rows(routed), str(tmp_path), publish)
+    assert sent == [[("cloud-message", None, body)], [("consolidated-messages", "k1", body)]]
 
 
 def test_only_whole_json_texts_decode(spark):

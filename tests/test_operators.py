@@ -4,9 +4,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.numbers import exact_decimal, half_up_mean
 from ledgerline.functions.text import first_year, split_drop_trailing_empty
-from ledgerline.operators.joins import checked_broadcast, fits_in_rows, join_cross_bounded
 from ledgerline.operators.layout import partition_profile, rebalance, shared_input
-from ledgerline.operators.windows import with_row_index
+from ledgerline.operators.windows import running, with_row_index
+from ledgerline.sources.files import read_lines
 from ledgerline.sources.values import from_range, from_rows
 
 
@@ -49,14 +49,37 @@ def test_shared_input_frees_cache(spark):
     assert not df.is_cached
 
 
-def test_checked_broadcast_and_bounded_cross(spark):
-    left = from_range(spark, 1, 3)
-    right = from_rows(spark, [("a",), ("b",), ("c",)], "tag string")
-    assert fits_in_rows(right, 3) and not fits_in_rows(right, 2)
-    assert join_cross_bounded(left, right).count() == 9
-    assert join_cross_bounded(left, right, max_rows=1).count() == 9
-    plan = left.crossJoin(checked_broadcast(right, 10))._jdf.queryExecution().executedPlan().toString()
-    assert "Broadcast" in plan
+def test_running_totals_equal_a_loop(spark):
+    # One key holds most rows and so spans several partitions.
+    rows = [(0 if i % 5 else i % 3, (i * 7919) % 1000, i % 11) for i in range(1000)]
+    previous = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = running(from_rows(spark, rows, "k int, at int, v int"), ["k"], [F.col("at")],
+                      {"total": ("sum", F.col("v")), "top": ("max", F.col("v"))}).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
+    expected, seen = set(), {}
+    for k, at, v in sorted(rows):
+        total, top = seen.get(k, (0, 0))
+        seen[k] = (total + v, max(top, v))
+        expected.add((k, at, v, *seen[k]))
+    assert len(got) == 1000 and {tuple(r) for r in got} == expected
+
+
+def test_lines_without_headers(spark, tmp_path):
+    # Files made up for this test: one longer than a split, one with a header only, one empty.
+    long = [f"row {i}" for i in range(20_000)]
+    texts = {"a.txt": ["head", *long], "b.txt": ["head", "", "x", "head"], "c.txt": ["head"], "d.txt": []}
+    for name, lines in texts.items():
+        (tmp_path / name).write_text("".join(f"{line}\n" for line in lines))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        got = [r.value for r in read_lines(spark, str(tmp_path), skip_header=True).collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert sorted(got) == sorted([*long, "", "x", "head"])
 
 
 def test_year_with_fallback_and_exact_mean(spark):

@@ -107,24 +107,22 @@ def test_replay_publishes_each_row_once_in_order(spark, small_dir, tmp_path):
     from ledgerline.streaming.replay import replay_job, replay_messages, write_replay_table
 
     ratings = read_table(spark, small_dir, "movie_ratings").limit(60)
-    table = str(tmp_path / "replay")
+    table, published = str(tmp_path / "replay"), {}
     write_replay_table(replay_messages(ratings), table)
-    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
 
     def publish(rows, batch_id):
-        rows.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(out)
+        published[batch_id] = [r.idx for r in rows.collect()]
 
     def run_for(seconds):
-        q = replay_job(spark, table, publish, ckpt, rows_per_second=40,
-                       trigger={"processingTime": "500 milliseconds"})
+        q = replay_job(spark, table, publish, str(tmp_path / "ckpt"), rows_per_batch=7, every="500 milliseconds")
         time.sleep(seconds)
         q.stop()
 
-    run_for(4)
-    run_for(4)                                         # restart resumes from the checkpoint
-    published = spark.read.parquet(out)
-    ids = sorted(r.idx for r in published.collect())
-    assert ids == list(range(len(ids))) and len(ids) == 60
+    run_for(3)
+    time.sleep(2)
+    run_for(6)                                         # resumes from the checkpoint, without a burst
+    assert [i for batch in sorted(published) for i in published[batch]] == list(range(60))
+    assert max(map(len, published.values())) == 7
 
 
 def test_lagging_partitions_lose_nothing(spark, check_sql, small_dir, tmp_path):

@@ -53,7 +53,8 @@ def test_ratings_stream_same_after_restart(spark, check_sql, small_dir, tmp_path
     _land_in_pieces(spark, small_dir, str(landing / "b"), "movie-ratings", 2)
     run_once()
     run_once()
-    metrics = spark.read.parquet(J.ratings_outputs(str(out)).movie_metrics)
+    outputs = J.ratings_outputs(str(out))
+    metrics = J.current_metrics(spark, outputs.movie_metrics, outputs.versions)
     # Every record was landed twice (a replayed fetch); each still counts once.
     check_sql(metrics, J.RATINGS_STREAM_JOB_SQL, small_dir)
     # Five landed files, one per micro-batch (plus any batch Spark runs only to
@@ -69,8 +70,8 @@ def test_sales_stream_validates_and_dedups(spark, check_sql, odd_dir, tmp_path):
                .option("recursiveFileLookup", "true").parquet(str(landing)))
     dims = J._tables(spark, odd_dir, "store_features", "store_directory")
     J.sales_stream_job(records, dims, str(out), str(ckpt), {"availableNow": True}).awaitTermination()
-    store = spark.read.schema("Store bigint, Total_Weekly_Sales double, Avg_Weekly_Sales double") \
-        .json(J.sales_outputs(str(out)).store_metrics)
+    outputs = J.sales_outputs(str(out))
+    store = J.current_metrics(spark, outputs.store_metrics, outputs.versions, J.STORE_METRICS, "json")
     check_sql(store, J.SALES_STREAM_JOB_SQL, odd_dir)
     history = spark.read.parquet(J.sales_outputs(str(out)).history)
     assert history.where("Weekly_Sales < 0").count() == 0
@@ -138,6 +139,15 @@ def test_lagging_partitions_lose_nothing(spark, check_sql, small_dir, tmp_path):
     check_sql(kept.drop("batch_id"), J.REPLAYED_RECORD_DEDUP_SQL, small_dir)
 
 
+def test_readers_keep_the_last_announced_version(spark, tmp_path):
+    path, versions = str(tmp_path / "m"), str(tmp_path / "versions")
+    J.publish_version({path: spark.range(1)}, versions, 0, "parquet")
+    J.publish_version({path: spark.range(2)}, versions, 1, "parquet")
+    # A version whose tables are written but that is not announced yet.
+    spark.range(3).write.parquet(f"{path}/version=2")
+    assert J.current_metrics(spark, path, versions).count() == 2
+
+
 def test_missing_snapshot_stops_the_sums(spark, tmp_path):
     sums = spark.createDataFrame([("a", 1.0)], "k string, s double")
     J._merge_into_snapshot(sums, str(tmp_path), 0, ["k"], ["s"])

@@ -152,10 +152,11 @@ def near_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ``similarity`` alike.  ``text_id`` is the smallest id with the same shingles, and
     ``copies`` the number of such rows.  A null text counts as empty; all empty texts are
     copies of each other.  Ids should be unique: of rows with the same id and different
-    texts, any one is compared.  An empty table gives no rows.
+    texts, any one is compared.  Rows without an id are left out.  An empty table gives no
+    rows.
     """
     bands, rows = banding(similarity, recall)
-    source = docs.select(F.col(id_col).cast("long").alias("id"), content(text_col).alias("text"))
+    source = docs.select(F.col(id_col).cast("long").alias("id"), content(text_col).alias("text")).where("id IS NOT NULL")
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -246,9 +247,14 @@ def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each class of near copies: the one with the smallest id."""
+    """``docs`` with one document of each class of near copies: the one with the smallest id.
+
+    Of rows that repeat its id and text, any one stays.  Rows without an id all stay.
+    """
     first = near_classes(docs, id_col, text_col).where(F.col(id_col) == F.col("class_id"))
-    return docs.join(first.select(F.col(id_col).alias("__id")).distinct(), F.col(id_col) == F.col("__id"), "left_semi")
+    kept = docs.join(first.select(F.col(id_col).alias("__id")).distinct(), F.col(id_col) == F.col("__id"), "left_semi")
+    # The join has brought equal ids together, so this step shuffles nothing.
+    return kept.dropDuplicates([id_col, text_col]).unionAll(docs.where(F.col(id_col).isNull()))
 
 
 def run_near_classes(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -67,6 +67,15 @@ def test_near_copies_equal_brute_force(docs, monkeypatch):
     assert near_copies.near_classes(docs.limit(0)).count() == 0
 
 
+def test_near_copies_with_repeated_rows_and_missing_ids(spark):
+    text = "a b c d e f g h i j k l m n o p q r s t u v w x y z 1 2 3 4"
+    rows = [(5, text, "x"), (5, text, "x"), (7, text + " 5", "y"), (None, text, "z"), (None, None, None), (8, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, class_id string")
+    left = near_copies.drop_near_copies(docs)
+    assert left.columns == docs.columns
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([rows[0], rows[3], rows[4], rows[5]], key=str)
+
+
 def test_shards_are_even_and_keep_copies_together(docs):
     got = sharding.assign_shards(docs.where("length(text) < 1000 OR text IS NULL"), 3).collect()
     texts = {r.doc_id: r.text or "" for r in docs.collect()}

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.corpus import content
 
 # The standard error of an estimated likeness is at most 1 / (2 * sqrt(SAMPLES)).
-SAMPLES = 32
+SAMPLES = 16
 # Bits of a sample that hold the word and weight step; its rank stands above them.
 WORD_BITS = 30
 RANK_SCALE, RANK_MOST = float(1 << 30), 7.999

@@ -1,18 +1,22 @@
 """Extract the main text of web pages by line-block distribution.
 
 Markup is stripped so that each block element gives one line.  Lines inside menus,
-footers, adverts and other page furniture count as having no text.  The text lengths are
-then summed over sliding windows of lines: where the sum surges the article begins, where
-it dives to nothing it ends, and the lines between are kept.  On a page that declares its
-article, lines elsewhere count nothing and any text makes a surge; on other pages a surge
-takes a paragraph's worth of text outside links.
+footers, adverts and other page furniture count as having no text.  An element that holds
+the article is no furniture, whatever its class, and neither is one with dense text that
+only its class, id or role speaks against.  The text lengths are then summed over sliding
+windows of lines: where the sum surges the article begins, where it dives to nothing it
+ends, and the lines between are kept.  On a page that declares its article, lines elsewhere
+count nothing and any text makes a surge; on other pages a surge takes a paragraph's worth
+of text outside links.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +29,8 @@ from ledgerline.sources.tables import read_table
 # Lines in a window, and the characters in it that make a surge.
 WINDOW_LINES = 3
 SURGE_CHARS = 80
+# Text in an article or main element counts so many times when densities are compared.
+DECLARED_WEIGHT = 10
 
 RAW = "script|style|noscript|template|textarea|title|iframe|object|svg|math"
 MARKUP = re.compile(
@@ -36,8 +42,8 @@ BLOCKS = frozenset(
     "thead tr ul".split())
 SPACES = frozenset(["br", "td", "th", "img", "wbr"])
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-FURNITURE = frozenset("nav footer aside form menu dialog button select".split())
-# Words in an element's class, id or role that mark page furniture.
+FURNITURE = frozenset("nav footer aside menu dialog button select".split())
+# Words in an element's class, id or role that suggest page furniture.
 FURNITURE_WORDS = re.compile(
     r"(?<![a-z])(?:ads?|adverts?|advertisement|advertising|sponsored|promo|banner|menu|nav|navbar|navigation|"
     r"breadcrumbs?|sidebar|complementary|contentinfo|footer|cookies?|consent|notices?|alert|popup|modal|overlay|"
@@ -46,73 +52,146 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""",
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
 
+@dataclass(slots=True)
+class Marked:
+    """An element marked as page furniture, by its tag (``sure``) or by words in ``names``."""
+
+    tag: str
+    depth: int
+    start: int
+    sure: bool
+    names: frozenset[str]
+    holds_article: bool = False
+    end: int = -1
+
+
 def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray]:
     """A page's lines, the length of each one's text outside links, and how clearly it is
     declared as the article (2: in an article, 1: in the main part, 0: neither).
-    Lines of page furniture are empty."""
+    An element of page furniture gives one empty line."""
     lines, lengths, declared = [], [], []
     text: list[str] = []
     linked = 0
     open_main = {"article": 0, "main": 0}
-    skipped, depth = "", 0
+    depths: defaultdict[str, int] = defaultdict(int)
+    marked: list[Marked] = []
+    around: list[Marked] = []  # the marked elements that are open, outermost first
+    by_tag: defaultdict[str, list[Marked]] = defaultdict(list)
     in_link = False
 
-    def end_line() -> None:
+    def end_line(always: bool = False) -> None:
         nonlocal linked
         line = " ".join(html.unescape("".join(text)).split())
-        if line or skipped:
+        if line or always:
             lines.append(line)
             lengths.append(max(0, len(line) - linked))
             declared.append(2 if open_main["article"] else 1 if open_main["main"] else 0)
         text.clear()
         linked = 0
 
+    def close(tag: str, depth: int) -> None:
+        """End the marked elements that a tag leaves, with those and any link still open inside them."""
+        nonlocal in_link
+        depths[tag] = max(0, depth)
+        while by_tag[tag] and by_tag[tag][-1].depth > depth:
+            left = by_tag[tag].pop()
+            if left.end < 0:
+                end_line()
+                in_link = False
+            while left.end < 0:
+                around.pop().end = len(lines)
+
     at = 0
     for found in MARKUP.finditer(page):
-        if not skipped and found.start() > at:
+        if found.start() > at:
             text.append(page[at:found.start()])
             linked += in_link * (found.start() - at)
         at = found.end()
         if found[3] is None:
             continue
         closing, name, attributes = bool(found[2]), found[3].lower(), found[4]
-        if skipped:
-            if name == skipped:
-                depth += -1 if closing else 1
-            elif skipped == "p" and name in BLOCKS:
-                depth = 0
-            if depth:
-                continue
-            skipped = ""
-            if name not in BLOCKS or closing:
-                continue
         if name in BLOCKS:
             end_line()
+            close("p", 0)
         elif name in SPACES:
             text.append(" ")
         if name == "a":
             in_link = not closing
-        elif name in open_main:
-            if not _is_furniture(name, attributes, False) or closing:
-                open_main[name] = max(0, open_main[name] + (-1 if closing else 1))
-        if not closing and name not in EMPTY and _is_furniture(name, attributes, any(open_main.values())):
-            end_line()
-            skipped, depth = name, 1
-            end_line()
-    if not skipped:
-        text.append(page[at:])
-        end_line()
-    return lines, np.array(lengths, dtype=np.int64), np.array(declared, dtype=np.int64)
+        if closing:
+            close(name, depths[name] - 1)
+        elif name not in EMPTY:
+            depths[name] += 1
+        if name in open_main:
+            open_main[name] = max(0, open_main[name] + (-1 if closing else 1))
+            if not closing:
+                for element in reversed(around):
+                    if element.holds_article:
+                        break
+                    element.holds_article = True
+        elif not closing and name not in EMPTY:
+            sure, names = _furniture_marks(name, attributes, any(open_main.values()))
+            if sure or names:
+                end_line()
+                element = Marked(name, depths[name], len(lines), sure, names)
+                end_line(always=True)
+                for found_in in (marked, around, by_tag[name]):
+                    found_in.append(element)
+    text.append(page[at:])
+    end_line()
+    for element in around:
+        element.end = len(lines)
+    sizes, levels = np.array(lengths, dtype=np.int64), np.array(declared, dtype=np.int64)
+    stay = _without_furniture(sizes, levels, marked)
+    return [line for line, kept in zip(lines, stay) if kept], sizes[stay], levels[stay]
+
+
+def _furniture_marks(name: str, attributes: str, inside: bool) -> tuple[bool, frozenset[str]]:
+    """Whether an element is furniture for sure, and its names that suggest it.
+    ``inside`` an article a header holds its title; elsewhere it is the site's."""
+    if name in ("html", "body"):
+        return False, frozenset()
+    sure = name in FURNITURE or name == "header" and not inside or bool(attributes and HIDDEN.search(attributes))
+    # A form may be the site's search box or hold the whole page.
+    names = {name} if name == "form" else set()
+    for value in NAMES.findall(attributes or ""):
+        names.update(word for word in value.strip("\"'").split() if FURNITURE_WORDS.search(word))
+    return sure, frozenset(names)
+
+
+def _without_furniture(lengths: np.ndarray, declared: np.ndarray, marked: list[Marked]) -> np.ndarray:
+    """Which lines stay: all but those of furniture, of which only the empty first ones do.
+
+    An element that holds an article or main element is none.  Names alone do not make an
+    element furniture when its text is about as dense as the page's densest, and then they
+    say nothing about other elements of the page either.
+    """
+    stay = np.ones(len(lengths), dtype=bool)
+    weighted = np.where(declared > 0, DECLARED_WEIGHT, 1) * lengths
+    for element in marked:
+        if element.sure and not element.holds_article:
+            weighted[element.start:element.end] = 0
+    enough = max(SURGE_CHARS, window_sums(weighted).max(initial=0) / 2)
+    text_names: set[str] = set()
+    for element in marked:
+        if window_sums(weighted[element.start:element.end]).max(initial=0) >= enough:
+            text_names |= element.names
+    dropped_to = 0
+    for element in marked:
+        if element.start < dropped_to:
+            continue
+        if element.holds_article or not element.sure and element.names <= text_names:
+            stay[element.start] = False
+        else:
+            stay[element.start + 1:element.end] = False
+            dropped_to = element.end
+    return stay
 
 
-def _is_furniture(name: str, attributes: str, inside: bool) -> bool:
-    """``inside`` an article a header holds its title; elsewhere it is the site's."""
-    if name in FURNITURE or name == "header" and not inside:
-        return True
-    if not attributes or name in ("html", "body", "main"):
-        return False
-    return bool(HIDDEN.search(attributes)) or any(
-        FURNITURE_WORDS.search(value) for value in NAMES.findall(attributes))
+def window_sums(lengths: np.ndarray) -> np.ndarray:
+    """The text in the window of lines that begins at each line."""
+    if not len(lengths):
+        return lengths
+    return np.convolve(lengths, np.ones(WINDOW_LINES, dtype=np.int64))[WINDOW_LINES - 1:]
 
 
 def main_text(page: str) -> str:
@@ -124,7 +203,7 @@ def main_text(page: str) -> str:
     level = declared[filled].max()
     if level:
         lengths = np.where(declared == level, [len(line) for line in lines], 0)
-    sums = np.convolve(lengths, np.ones(WINDOW_LINES, dtype=np.int64))[WINDOW_LINES - 1:]
+    sums = window_sums(lengths)
     surge = 1 if level else SURGE_CHARS
     kept, start = [], None
     for i, total in enumerate(sums):

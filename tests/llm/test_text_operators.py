@@ -30,6 +30,22 @@ def test_page_without_declared_article():
         "A second one with a break.")
 
 
+PARAGRAPH = "The tide turned before noon, and the boats that had waited came in one after another. " * 3
+
+
+@pytest.mark.parametrize("before, after", [
+    ('<div class="content-sidebar-wrap"><article>', "</article></div>"),
+    ('<div class="has-sidebar"><main>', "</main></div>"),
+    ('<article class="post comments-open category-social">', "</article>"),
+    ('<div class="has-sidebar">', "</div>"),
+    ('<form id="page">', "</form>"),
+    ('<div class="ad">Buy<article>', "</article>"),
+])
+def test_a_name_does_not_hide_the_article(before, after):
+    page = f'{before}<p>{PARAGRAPH}</p><div class="sidebar"><p>Ten hints</p></div><p>{PARAGRAPH}</p>{after}'
+    assert main_text.main_text(page) == f"{PARAGRAPH.strip()}\n\n{PARAGRAPH.strip()}"
+
+
 def test_short_article_is_whole_and_extra_columns_stay(spark):
     html = "<nav><p>Menu</p></nav><article><h1>Hi</h1><p>Yes.<p>No &lt;b&gt;</article><p>Outside, and much longer.</p>"
     pages = spark.createDataFrame([(1, html, "x"), (1, html, "x"), (2, None, None)], "page_id long, html string, text string")

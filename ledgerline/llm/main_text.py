@@ -5,9 +5,9 @@ footers, adverts and other page furniture count as having no text.  An element t
 the article is no furniture, whatever its class, and neither is one with dense text that
 only its class, id or role speaks against.  The text lengths are then summed over sliding
 windows of lines: where the sum surges the article begins, where it dives to nothing it
-ends, and the lines between are kept.  On a page that declares its article, lines elsewhere
-count nothing and any text makes a surge; on other pages a surge takes a paragraph's worth
-of text outside links.
+ends, and the lines between are kept.  A surge takes a paragraph's worth of text outside
+links.  What the page declares as its text, in article and main elements, is kept whole, and
+text beside it only when it is so much denser that the declared part can only be a teaser.
 """
 
 from __future__ import annotations
@@ -66,9 +66,9 @@ class Marked:
 
 
 def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """A page's lines, the length of each one's text outside links, and how clearly it is
-    declared as the article (2: in an article, 1: in the main part, 0: neither).
-    An element of page furniture gives one empty line."""
+    """A page's lines, the length of each one's text outside links, and whether it is
+    declared as the page's text by an article or main element.  An element of page furniture
+    gives one empty line."""
     lines, lengths, declared = [], [], []
     text: list[str] = []
     linked = 0
@@ -85,7 +85,7 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray]:
         if line or always:
             lines.append(line)
             lengths.append(max(0, len(line) - linked))
-            declared.append(2 if open_main["article"] else 1 if open_main["main"] else 0)
+            declared.append(any(open_main.values()))
         text.clear()
         linked = 0
 
@@ -140,9 +140,9 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray]:
     end_line()
     for element in around:
         element.end = len(lines)
-    sizes, levels = np.array(lengths, dtype=np.int64), np.array(declared, dtype=np.int64)
-    stay = _without_furniture(sizes, levels, marked)
-    return [line for line, kept in zip(lines, stay) if kept], sizes[stay], levels[stay]
+    sizes, inside = np.array(lengths, dtype=np.int64), np.array(declared, dtype=bool)
+    stay = _without_furniture(sizes, inside, marked)
+    return [line for line, kept in zip(lines, stay) if kept], sizes[stay], inside[stay]
 
 
 def _furniture_marks(name: str, attributes: str, inside: bool) -> tuple[bool, frozenset[str]]:
@@ -166,7 +166,7 @@ def _without_furniture(lengths: np.ndarray, declared: np.ndarray, marked: list[M
     say nothing about other elements of the page either.
     """
     stay = np.ones(len(lengths), dtype=bool)
-    weighted = np.where(declared > 0, DECLARED_WEIGHT, 1) * lengths
+    weighted = np.where(declared, DECLARED_WEIGHT, 1) * lengths
     for element in marked:
         if element.sure and not element.holds_article:
             weighted[element.start:element.end] = 0
@@ -197,23 +197,18 @@ def window_sums(lengths: np.ndarray) -> np.ndarray:
 def main_text(page: str) -> str:
     """The article's blocks, joined by an empty line; empty when the page has none."""
     lines, lengths, declared = page_lines(page)
-    filled = np.array([bool(line) for line in lines], dtype=bool)
-    if not filled.any():
-        return ""
-    level = declared[filled].max()
-    if level:
-        lengths = np.where(declared == level, [len(line) for line in lines], 0)
-    sums = window_sums(lengths)
-    surge = 1 if level else SURGE_CHARS
-    kept, start = [], None
+    # Beside a declared article, other text must be far denser to count.
+    surge = max(SURGE_CHARS, DECLARED_WEIGHT * window_sums(lengths * declared).max(initial=0) / 2)
+    kept, start = declared & np.array([bool(line) for line in lines], dtype=bool), None
+    sums = window_sums(np.where(declared, 0, lengths))
     for i, total in enumerate(sums):
         if start is None and total >= surge:
             start = i
         if start is not None and (total == 0 or i == len(sums) - 1):
             # The windows from the surge to the dive; lines without text of their own go.
-            kept += [lines[k] for k in range(start, i + 1) if lengths[k]]
+            kept[start:i + 1] |= lengths[start:i + 1] > 0
             start = None
-    return "\n\n".join(kept)
+    return "\n\n".join(line for line, keep in zip(lines, kept) if keep)
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

@@ -46,6 +46,17 @@ def test_a_name_does_not_hide_the_article(before, after):
     assert main_text.main_text(page) == f"{PARAGRAPH.strip()}\n\n{PARAGRAPH.strip()}"
 
 
+@pytest.mark.parametrize("page, expected", [
+    ("<main><h1>Tides</h1><p>A lead.</p><article><p>{0}</p></article></main><p>Imprint</p>", "Tides|A lead.|{0}"),
+    ("<main><p>{0}</p><article><p>Next: winds</p></article><p>{0}</p></main>", "{0}|Next: winds|{0}"),
+    ("<div><p>{0}</p><p>{0}</p></div><article><p>Next: winds</p></article>", "{0}|{0}|Next: winds"),
+    ("<p>{0}</p><article><p>{0}</p><p>{0}</p></article>", "{0}|{0}"),
+])
+def test_text_beside_an_article(page, expected):
+    text = PARAGRAPH.strip()
+    assert main_text.main_text(page.format(text)) == expected.format(text).replace("|", "\n\n")
+
+
 def test_short_article_is_whole_and_extra_columns_stay(spark):
     html = "<nav><p>Menu</p></nav><article><h1>Hi</h1><p>Yes.<p>No &lt;b&gt;</article><p>Outside, and much longer.</p>"
     pages = spark.createDataFrame([(1, html, "x"), (1, html, "x"), (2, None, None)], "page_id long, html string, text string")

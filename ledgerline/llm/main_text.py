@@ -4,9 +4,9 @@ Markup is stripped so that each block element gives one line.  Lines inside menu
 footers, adverts and other page furniture count as having no text.  An element that holds
 the article is no furniture, whatever its class, and neither is one with dense text that
 only its class, id or role speaks against.  The text lengths are then summed over sliding
-windows of lines: where the sum surges the article begins, where it dives to nothing it
-ends, and the lines between are kept.  A surge takes a paragraph's worth of text outside
-links.  What the page declares as its text, in article and main elements, is kept whole, and
+windows of lines.  Where the sum surges there is an article, which reaches from the dive to
+nothing before the surge to the dive after it.  A surge takes a paragraph's worth of text
+outside links; when there is none, the densest range is the article.  What the page declares as its text, in article and main elements, is kept whole, and
 text beside it only when it is so much denser that the declared part can only be a teaser.
 """
 
@@ -17,6 +17,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -197,17 +198,25 @@ def window_sums(lengths: np.ndarray) -> np.ndarray:
 def main_text(page: str) -> str:
     """The article's blocks, joined by an empty line; empty when the page has none."""
     lines, lengths, declared = page_lines(page)
+    filled = np.array([bool(line) for line in lines], dtype=bool)
+    kept, others = declared & filled, np.where(declared, 0, lengths)
     # Beside a declared article, other text must be far denser to count.
     surge = max(SURGE_CHARS, DECLARED_WEIGHT * window_sums(lengths * declared).max(initial=0) / 2)
-    kept, start = declared & np.array([bool(line) for line in lines], dtype=bool), None
-    sums = window_sums(np.where(declared, 0, lengths))
-    for i, total in enumerate(sums):
-        if start is None and total >= surge:
-            start = i
-        if start is not None and (total == 0 or i == len(sums) - 1):
-            # The windows from the surge to the dive; lines without text of their own go.
-            kept[start:i + 1] |= lengths[start:i + 1] > 0
-            start = None
+    sums, places = window_sums(others), np.flatnonzero(others)
+    # Between the lines of two ranges lies a dive, a window without text.
+    ranges = np.split(places, np.flatnonzero(np.diff(places) > WINDOW_LINES) + 1) if len(places) else []
+    chosen = [places for places in ranges if sums[places].max() >= surge]
+    if not chosen and not kept.any():
+        chosen = sorted(ranges, key=lambda places: -sums[places].max())[:1]
+    only_links = filled & (lengths == 0)
+    for places in chosen:
+        first, last = places[0], places[-1]
+        kept[first:last + 1] |= filled[first:last + 1]
+        # Links next to the text are its title or source, unless they fill a window like a menu.
+        for near in (np.arange(first - 1, -1, -1), np.arange(last + 1, len(lines))):
+            links = list(takewhile(only_links.__getitem__, near[:WINDOW_LINES]))
+            if len(links) < WINDOW_LINES:
+                kept[links] = True
     return "\n\n".join(line for line, keep in zip(lines, kept) if keep)
 
 

@@ -57,6 +57,18 @@ def test_text_beside_an_article(page, expected):
     assert main_text.main_text(page.format(text)) == expected.format(text).replace("|", "\n\n")
 
 
+@pytest.mark.parametrize("page, expected", [
+    ("<h1>Tides</h1><p>3 May</p><p>By Ada</p><p>{0}</p><p>End.</p>", "Tides|3 May|By Ada|{0}|End."),
+    ("<h1>Tides</h1><p>They turned.</p><p>All is well.</p>", "Tides|They turned.|All is well."),
+    ("<p>{0}</p><p><a href='/x'>The tables of the year</a></p><p>{0}</p>", "{0}|The tables of the year|{0}"),
+    ("<h1><a href='/x'>Tides</a></h1><p>{0}</p><p><a href='/y'>Source</a></p>", "Tides|{0}|Source"),
+    ("<ul><li><a>A</a><li><a>B</a><li><a>C</a><li><a>D</a></ul><p>{0}</p>", "{0}"),
+])
+def test_whole_range_without_declared_article(page, expected):
+    text = PARAGRAPH.strip()
+    assert main_text.main_text(page.format(text)) == expected.format(text).replace("|", "\n\n")
+
+
 def test_short_article_is_whole_and_extra_columns_stay(spark):
     html = "<nav><p>Menu</p></nav><article><h1>Hi</h1><p>Yes.<p>No &lt;b&gt;</article><p>Outside, and much longer.</p>"
     pages = spark.createDataFrame([(1, html, "x"), (1, html, "x"), (2, None, None)], "page_id long, html string, text string")

@@ -20,7 +20,10 @@ from pyspark.sql import functions as F
 from ledgerline.llm.corpus import content
 
 # The standard error of an estimated likeness is at most 1 / (2 * sqrt(SAMPLES)).
-SAMPLES = 16
+SAMPLES = 32
+# So many samples are drawn by one piece of generated code: compiling it takes memory that
+# grows with its length.
+GROUP = 16
 # Bits of a sample that hold the word and weight step; its rank stands above them.
 WORD_BITS = 30
 RANK_SCALE, RANK_MOST = float(1 << 30), 7.999
@@ -31,12 +34,12 @@ def _uniform(bits: Column, shift: int, width: int) -> Column:
     return (F.shiftrightunsigned(bits, shift).bitwiseAND((1 << width) - 1) + 0.5) / float(1 << width)
 
 
-def _sample(word: Column, weight: Column, number: int) -> Column:
+def _sample(word: Column, weight: Column, number: Column) -> Column:
     """Rank and identity of one weighted word in one sample, as a sortable long."""
-    bits = F.xxhash64(word, F.lit(number))
+    bits = F.xxhash64(word, number)
     u = _uniform(bits, 0, 24)
     c = -F.log(_uniform(bits, 24, 20) * _uniform(bits, 44, 20))
-    second = -F.log(_uniform(F.xxhash64(word, F.lit(-1 - number)), 0, 24))
+    second = -F.log(_uniform(F.xxhash64(word, -1 - number), 0, 24))
     r = second - F.log(u)
     step = F.floor((F.log(weight) + second) / r)
     rank = c * F.when(weight == 1, u).otherwise(F.exp(second - r * (step + 1)))
@@ -54,10 +57,15 @@ def signatures(texts: DataFrame, keys: list[str], text_col: str = "text", sample
     """
     words = (texts.select(*keys, F.explode(F.split(F.lower(content(text_col)), r"\s+")).alias("__word"))
              .groupBy(*keys, F.xxhash64("__word").alias("__word")).agg(F.count(F.lit(1)).alias("__weight")))
-    lowest = words.groupBy(*keys).agg(*[
-        F.min(_sample(F.col("__word"), F.col("__weight"), k)).alias(f"__{k}") for k in range(samples)])
-    return lowest.select(*keys, F.array(*[
-        F.col(f"__{k}").bitwiseAND((1 << WORD_BITS) - 1).cast("int") for k in range(samples)]).alias("signature"))
+    first = F.explode(F.array(*[F.lit(k) for k in range(0, samples, GROUP)])).alias("__first")
+    lowest = words.select("*", first).groupBy(*keys, "__first").agg(*[
+        F.min(_sample(F.col("__word"), F.col("__weight"), F.col("__first") + k)).alias(f"__{k}")
+        for k in range(min(samples, GROUP))])
+    whole = lowest.groupBy(*keys).agg(*[
+        F.max(F.when(F.col("__first") == k - k % GROUP, F.col(f"__{k % GROUP}"))).alias(f"__sample{k}")
+        for k in range(samples)])
+    return whole.select(*keys, F.array(*[
+        F.col(f"__sample{k}").bitwiseAND((1 << WORD_BITS) - 1).cast("int") for k in range(samples)]).alias("signature"))
 
 
 def fingerprint(signature: str | Column = "signature") -> Column:

@@ -108,6 +108,20 @@ def test_fingerprints_estimate_weighted_jaccard(docs):
     assert len(signed) == len(texts) and signed[0] == signed[80]
 
 
+def test_default_fingerprints_are_fine_enough(docs):
+    signed = {r.doc_id: r.signature for r in fingerprints.signatures(docs, ["doc_id"]).collect()}
+    longer = {r.doc_id: r.signature for r in fingerprints.signatures(docs, ["doc_id"], samples=40).collect()}
+    texts = {r.doc_id: r.text or "" for r in docs.collect()}
+    errors = []
+    for base in range(6):
+        for near in range(20 + 8 * base, 28 + 8 * base):
+            x, y = (Counter(texts[i].lower().split()) for i in (base, near))
+            true = sum((x & y).values()) / sum((x | y).values())
+            errors.append(np.mean(np.array(signed[base]) == np.array(signed[near])) - true)
+    assert abs(np.mean(errors)) < 0.03 and np.std(errors) < 0.09
+    assert all(len(s) >= 32 and longer[i][:len(s)] == s for i, s in signed.items())
+
+
 def test_address_rules(spark):
     rules = url_rules.rules_table(spark, url_rules.SITE_RULES + [("a.example.org", "", "block")])
     cases = [

@@ -18,14 +18,15 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.corpus import chunks, stored
 from ledgerline.sources.tables import read_table
 
-# Labelled texts that each language gives at most, chosen by a hash of their ids.
-TEXTS_PER_LANGUAGE = 500
+# Labelled texts that each language gives, chosen by a hash of their ids, and how many
+# languages are learnt at most: together they bound the sample.
+TEXTS_PER_LANGUAGE, LANGUAGES = 500, 1000
 CENTROIDS, ROUNDS = 4, 12
 FEATURES = 4096
 UNKNOWN = "und"
@@ -106,21 +107,22 @@ def has_letter(text: Column) -> Column:
 
 def labelled_sample(docs: DataFrame, most: int = TEXTS_PER_LANGUAGE, id_col: str = "doc_id",
                     text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """``lang`` and ``text`` of about ``most`` rows of each language; repeated ids may add some.
+    """``lang``, ``draw`` and ``text`` of about ``most`` rows of each language, drawn by a hash
+    of the id; smaller languages give all their rows.
 
-    Only ids are ranked, and each task passes on no more than ``most`` of a language.
+    Of more than ``LANGUAGES`` languages, only the largest are learnt.
     """
-    rows = docs.select(F.xxhash64(id_col).alias("draw"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")
+    draw = F.pmod(F.xxhash64(id_col), F.lit(1 << 31)) / (1 << 31)
+    rows = docs.select(draw.alias("draw"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")
                        ).where(F.col("lang").isNotNull() & has_letter(F.col("text")))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    last = (rows.select("lang", "draw").withColumn("place", place).where(F.col("place") <= most)
-            .groupBy("lang").agg(F.max("draw").alias("last")))
-    return rows.join(last, "lang").where("draw <= last").select("lang", "draw", "text")
+    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("size")).orderBy(F.desc("size"), "lang").limit(LANGUAGES)
+    # At most LANGUAGES rows, so the texts stay where they are.
+    return rows.join(F.broadcast(sizes), "lang").where(F.col("draw") * F.col("size") < most).drop("size")
 
 
 def learn(docs: DataFrame, most: int = TEXTS_PER_LANGUAGE, id_col: str = "doc_id", text_col: str = "text",
           lang_col: str = "lang") -> Centroids:
-    """Centroids of every language in ``docs``, from at most about ``most`` texts of each.
+    """Centroids of every language in ``docs``, from about ``most`` texts of each.
 
     Rows without a language or without a letter teach nothing.  The driver receives a few
     vectors per language.

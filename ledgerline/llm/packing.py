@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.llm.corpus import chunks, content
-from ledgerline.llm.word_bpe import load, vocabulary_path
+from ledgerline.llm.word_bpe import ENCODED_CHARS, load, vocabulary_path
 from ledgerline.sources.tables import read_table
 
 WINDOW = 2048
@@ -74,12 +74,13 @@ def pack(lengths: np.ndarray, capacity: int = WINDOW) -> np.ndarray:
 
 
 def pack_documents(docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id",
-                   text_col: str = "text", capacity: int = WINDOW) -> DataFrame:
+                   text_col: str = "text", capacity: int = WINDOW, with_ids: bool = False) -> DataFrame:
     """Place every token of every document in a window of ``capacity`` tokens.
 
     One row per piece: the document's id, ``start`` (its tokens before the piece),
     ``length``, ``ids_crc32`` over the ids as little-endian 32-bit numbers,
-    ``doc_tokens``, ``sequence_id`` (the window) and ``offset`` in it.  Each document
+    ``doc_tokens``, ``sequence_id`` (the window) and ``offset`` in it.  ``with_ids`` adds
+    the piece's token ids, so that training need not encode the texts again.  Each document
     ends with the end-of-document id, so a null or empty text gives one piece of one
     token.  Repeated rows are packed each; an empty table gives no rows.
     """
@@ -107,15 +108,16 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, id_col: str =
 
         def rows(pieces: list[tuple], sequence: np.ndarray, offset: np.ndarray) -> pa.RecordBatch:
             columns = list(zip(*pieces))
-            return pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], type=id_type), *(pa.array(c, type=pa.int64()) for c in columns[1:]),
-                 pa.array(sequence, type=pa.int64()), pa.array(offset, type=pa.int64())],
-                names=[id_col, "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
+            arrays = [pa.array(columns[0], type=id_type), *(pa.array(c, type=pa.int64()) for c in columns[1:5]),
+                      pa.array(sequence, type=pa.int64()), pa.array(offset, type=pa.int64())]
+            if with_ids:
+                arrays.append(pa.array([np.frombuffer(ids, dtype="<i4") for ids in columns[5]], pa.list_(pa.int32())))
+            return pa.RecordBatch.from_arrays(arrays, names=names)
 
         for batch in batches:
             id_type = batch.column(0).type
             keys, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for part in chunks(texts):
+            for part in chunks(texts, ENCODED_CHARS):
                 whole = []
                 for key, ids in zip(keys[part], bpe.encode(texts[part])):
                     ids += end
@@ -123,7 +125,8 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, id_col: str =
                     at = 0
                     while at < n:
                         size = capacity if n - at >= capacity else min(piece, n - at)
-                        found = (key, at, size, zlib.crc32(ids[4 * at:4 * (at + size)]), n)
+                        cut = ids[4 * at:4 * (at + size)]
+                        found = (key, at, size, zlib.crc32(cut), n, *([cut] if with_ids else []))
                         (whole if size == capacity else waiting).append(found)
                         at += size
                 if whole:
@@ -136,9 +139,11 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, id_col: str =
             yield packed(waiting)
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, content(text_col).alias("text")).mapInArrow(
-        run, f"`{id_col}` {kind}, start long, length long, ids_crc32 long, doc_tokens long, "
-             "sequence_id long, offset long")
+    schema = (f"`{id_col}` {kind}, start long, length long, ids_crc32 long, doc_tokens long, "
+              "sequence_id long, offset long" + (", ids array<int>" if with_ids else ""))
+    names = [id_col, "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset",
+             *(["ids"] if with_ids else [])]
+    return docs.select(id_col, content(text_col).alias("text")).mapInArrow(run, schema)
 
 
 def run_token_windows(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ Each word is first cut greedily into the longest vocabulary entries.  A cut is w
 byte-pair merging would give exactly when every two neighbours are compatible: no
 merge across their border would have come first.  One vectorised pass tests all
 neighbours of all new words at once, and only words that fail it are merged step by
-step.  Texts repeat their words, so each Python worker keeps what it has encoded in a
-table of bounded size.
+step.  Texts repeat their words, so each distinct piece of a batch is looked up once, and
+each Python worker keeps the words it has encoded in a table of bounded size.
 
 Null texts count as empty and give no ids.  Results equal those of the ``tokenizers``
 library with ``add_special_tokens=False``.
@@ -17,12 +17,13 @@ import hashlib
 import json
 import os
 import re
-from collections.abc import Callable, Iterable, Iterator
+import unicodedata
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
@@ -30,12 +31,23 @@ from ledgerline.llm.corpus import chunks, content
 from ledgerline.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
-WORD_PATTERN = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 # Characters outside these ranges may need Unicode composition or have other
 # white-space rules; texts with them are split by the tokenizer's own rules.
 UNUSUAL = re.compile("[^\x00-\x1b\x20-ɏ‐-‧‰-⁞]")
-KNOWN_CHUNKS = 500_000
+
+
+def word_pattern() -> re.Pattern:
+    """Words of space-free text in the usual characters, and the spaces between."""
+    usual = "".join(c for c in map(chr, range(0x2060)) if not UNUSUAL.match(c))
+    kinds = {c: unicodedata.category(c)[0] for c in usual + usual.lower()}
+    letters, digits = ("".join(map(re.escape, (c for c in kinds if kinds[c] == kind))) for kind in "LN")
+    return re.compile(rf"'(?:s|t|re|ve|m|ll|d)|[{letters}]+|[{digits}]| |[^\s{letters}{digits}]+")
+
+
+# Characters that are encoded at a time: the more, the fewer distinct pieces in all.
+ENCODED_CHARS = 1 << 22
+# Words that a worker remembers at most.
+KNOWN = 500_000
 END = "\n"
 NEVER = np.iinfo(np.int64).max
 
@@ -65,7 +77,7 @@ class WordBpe:
         size = max([*vocab.values(), *special.values()]) + 1
         self.letters = byte_letters()
         self.vocab = vocab
-        self.tokens = [""] * size
+        self.tokens, self.numbers = np.full(size, "", dtype=object), np.array(list(map(str, range(size))), dtype=object)
         for token, i in [*model["vocab"].items(), *special.items()]:
             self.tokens[i] = token
         self.special = {text: np.uint32(i).tobytes() for text, i in special.items()}
@@ -85,9 +97,14 @@ class WordBpe:
         for a, b, c in merges:
             whole[c] &= whole[a] and whole[b]
         self.greedy = {token: i for token, i in vocab.items() if whole[i]}
-        self.longest = max(map(len, self.greedy))
+        # The longest entry that begins with each one or two letters.
+        self.reach: dict[str, int] = {}
+        for token in self.greedy:
+            for start in (token[0], token[:2]):
+                self.reach[start] = max(self.reach.get(start, 0), len(token))
         self.rules = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        self.word_pattern = word_pattern()
+        self.words: dict[str, bytes] = {" ": b""}
 
     def compatible(self, a: np.ndarray, b: np.ndarray, below_join: bool = False) -> np.ndarray:
         """Whether merging leaves each pair of neighbouring tokens apart.
@@ -122,9 +139,9 @@ class WordBpe:
 
     def longest_cut(self, word: str) -> list[int]:
         """Greedy cut of ``word``; its end mark always stays with its last letter."""
-        ids, i, n, get = [], 0, len(word), self.greedy.get
+        ids, i, n, get, reach = [], 0, len(word), self.greedy.get, self.reach
         while i < n:
-            for j in range(min(n, i + self.longest), i, -1):
+            for j in range(min(n, i + reach.get(word[i:i + 2], 1)), i, -1):
                 if j != n - 1 and (token := get(word[i:j])) is not None:
                     break
             ids.append(token)
@@ -145,51 +162,67 @@ class WordBpe:
         return cuts
 
     def _spell(self, word: str) -> str:
+        if word.isascii() and word.isprintable():
+            return word + END
         return "".join([self.letters[b] for b in word.encode()]) + END
 
-    def learn(self, pieces: Iterable[str]) -> None:
-        """Encode space-free lower-case pieces and keep their ids."""
-        new = list(pieces)
-        parts = [WORD_PATTERN.findall(piece) for piece in new]
-        words = list({word for part in parts for word in part})
-        ids = {word: np.array(cut, dtype="<u4").tobytes() for word, cut in
-               zip(words, self.encode_words([self._spell(word) for word in words]))}
-        for piece, part in zip(new, parts):
-            self.known[piece] = b"".join([ids[word] for word in part])
+    def learn(self, words: list[str]) -> None:
+        """Encode new words and keep their ids."""
+        cuts = self.encode_words([self._spell(word) for word in words])
+        flat = np.array([t for cut in cuts for t in cut], dtype="<u4").tobytes()
+        ends = (4 * np.cumsum([len(cut) for cut in cuts])).tolist()
+        self.words.update(zip(words, [flat[a:b] for a, b in zip([0, *ends], ends)]))
 
     def _by_rules(self, text: str) -> bytes:
         words = self.rules.pre_tokenizer.pre_tokenize_str(self.rules.normalizer.normalize_str(text))
         cuts = self.encode_words([word + END for word, _ in words if word])
         return np.array([t for cut in cuts for t in cut], dtype="<u4").tobytes()
 
+    def _by_words(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts in usual characters.  Arrow splits them at white space and numbers the
+        distinct pieces; only those are cut into words and looked up."""
+        split = pc.utf8_split_whitespace(pa.array(texts, pa.large_string()))
+        pieces = split.flatten().dictionary_encode()
+        listed = pa.ListArray.from_arrays([0, len(pieces.dictionary)], pieces.dictionary)
+        text = pc.binary_join(listed, pa.scalar(" ", pa.large_string()))[0]
+        words = self.word_pattern.findall(text.as_py().lower())
+        if len(self.words) > KNOWN:
+            self.words = {" ": b""}
+        self.learn(list(set(words) - self.words.keys()))
+        ids = list(map(self.words.__getitem__, words))
+        flat = np.frombuffer(b"".join(ids), dtype="<u4")
+        lengths = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
+        # Only the spaces that part the pieces have no ids.
+        ends = np.r_[0, np.cumsum(lengths)[lengths == 0], len(flat)]
+        which = pieces.indices.to_numpy()
+        sizes = np.diff(ends)[which]
+        after = np.cumsum(sizes)
+        total = int(after[-1]) if len(after) else 0
+        result = flat[np.repeat(ends[which] - (after - sizes), sizes) + np.arange(total)].tobytes()
+        cuts = (4 * np.r_[0, after][split.offsets.to_numpy()]).tolist()
+        return [result[a:b] for a, b in zip(cuts, cuts[1:])]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
-        if len(self.known) > KNOWN_CHUNKS:
-            self.known.clear()
-        get, done, waiting = self.known.get, [], []
+        done: list[list[bytes]] = [[] for _ in texts]
+        usual = []
         for i, text in enumerate(texts):
             for part in self.special_pattern.split(text) if "<|" in text else (text,):
                 if part in self.special:
-                    done.append((i, [self.special[part]]))
+                    done[i].append(self.special[part])
                 elif UNUSUAL.search(part):
-                    done.append((i, [self._by_rules(part)]))
-                else:
-                    pieces = part.lower().split()
-                    done.append((i, ids := list(map(get, pieces))))
-                    if None in ids:
-                        waiting.append((len(done) - 1, pieces))
-        self.learn({piece for at, pieces in waiting
-                    for piece, ids in zip(pieces, done[at][1]) if ids is None})
-        for at, pieces in waiting:
-            done[at] = done[at][0], map(get, pieces)
-        result = [b""] * len(texts)
-        for i, ids in done:
-            result[i] += b"".join(ids)
-        return result
-
-    def decode(self, ids: Iterable[int]) -> str:
+                    done[i].append(self._by_rules(part))
+                elif part:
+                    usual.append((i, len(done[i]), part))
+                    done[i].append(b"")
+        if usual:
+            for (i, at, _), ids in zip(usual, self._by_words([part for _, _, part in usual])):
+                done[i][at] = ids
+        return [parts[0] if len(parts) == 1 else b"".join(parts) for parts in done]
+
+    def decode(self, ids: np.ndarray | list[int]) -> str:
         """Vocabulary entries joined by spaces: the file declares no decoder."""
-        return " ".join([self.tokens[i] for i in ids])
+        return " ".join(self.tokens[np.asarray(ids, dtype=np.int64)].tolist())
 
 
 @lru_cache(maxsize=2)
@@ -210,7 +243,7 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None, id_col: str
     an empty table gives no rows.
     """
     def columns(bpe: WordBpe, texts: list[str]) -> list[pa.Array]:
-        ids = [np.frombuffer(x, dtype="<u4").tolist() for x in bpe.encode(texts)]
+        ids = [np.frombuffer(x, dtype="<i4") for x in bpe.encode(texts)]
         return [pa.array(ids, type=pa.list_(pa.int32())), pa.array(map(bpe.decode, ids), type=pa.string())]
 
     return _per_document(docs, columns, "ids array<int>, decoded string", vocabulary, id_col, text_col)
@@ -221,10 +254,10 @@ def encoding_digests(docs: DataFrame, vocabulary: str | None = None, id_col: str
     """Token count and SHA-256 digests of the ids (decimal, joined by one space) and of
     the decoded text; for comparing encoders without moving every id."""
     def columns(bpe: WordBpe, texts: list[str]) -> list[pa.Array]:
-        ids = [np.frombuffer(x, dtype="<u4").tolist() for x in bpe.encode(texts)]
+        ids = [np.frombuffer(x, dtype="<i4") for x in bpe.encode(texts)]
         sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
         return [pa.array(map(len, ids), type=pa.int64()),
-                pa.array([sha(" ".join(map(str, x))) for x in ids], type=pa.string()),
+                pa.array([sha(" ".join(bpe.numbers[x].tolist())) for x in ids], type=pa.string()),
                 pa.array([sha(bpe.decode(x)) for x in ids], type=pa.string())]
 
     return _per_document(docs, columns, "n_tokens long, ids_sha256 string, decoded_sha256 string",
@@ -237,7 +270,7 @@ def _per_document(docs: DataFrame, columns: Callable[[WordBpe, list[str]], list[
         bpe = load(vocabulary or vocabulary_path())
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            for part in chunks(texts):
+            for part in chunks(texts, ENCODED_CHARS):
                 keys = batch.column(0).slice(part.start, part.stop - part.start)
                 yield pa.RecordBatch.from_arrays([keys, *columns(bpe, texts[part])], names=names)
 

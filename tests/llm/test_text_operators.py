@@ -94,13 +94,14 @@ def test_encoder_equals_the_tokenizers_library(small_dir, spark):
 def test_every_token_has_one_place(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(ODD * 3)], "doc_id long, text string")
     library = Tokenizer.from_file(word_bpe.vocabulary_path())
-    pieces = packing.pack_documents(docs.withColumn("length", F.lit("clash"))).collect()
+    pieces = packing.pack_documents(docs.withColumn("length", F.lit("clash")), with_ids=True).collect()
     for i, text in enumerate(ODD * 3):
         ids = np.array(library.encode(text or "", add_special_tokens=False).ids + [1], dtype="<u4")
         own, at = sorted((p for p in pieces if p.doc_id == i), key=lambda p: p.start), 0
         for p in own:
             assert (p.start, p.doc_tokens) == (at, len(ids))
             assert p.ids_crc32 == zlib.crc32(ids[at:at + p.length].tobytes())
+            assert p.ids == ids[at:at + p.length].tolist()
             at += p.length
         assert at == len(ids)
     for window in {p.sequence_id for p in pieces}:
@@ -109,6 +110,7 @@ def test_every_token_has_one_place(spark):
             assert p.offset == at
             at += p.length
         assert at <= packing.WINDOW
+    assert "ids" not in packing.pack_documents(docs).columns
     assert packing.pack_documents(docs.limit(0)).count() == 0
 
 

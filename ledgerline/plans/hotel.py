@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.plans.messages import parsed_json, topic_records
+from ledgerline.plans.messages import record_body, topic_records
 from ledgerline.session import fresh_folder
 from ledgerline.sources import files
 from ledgerline.sources.tables import read_table
@@ -79,20 +79,19 @@ def allocation_requests(messages: DataFrame, rooms: DataFrame) -> DataFrame:
     """'room-allocations' requests with their room and the first ``rule`` that they break:
     invalid, bad_guest_count, bad_id_proof or unknown_room."""
     records = topic_records(messages, "room-allocations")
-    body = F.from_json(F.col("value"), ALLOCATION_REQUEST)
+    body = record_body(ALLOCATION_REQUEST)
     requests = records.select(
-        "timestamp", "partition", "offset", parsed_json(F.col("value")).isNotNull().alias("json_ok"),
-        body["roomNo"].alias("roomNo"), body["guests"].alias("guests"),
+        "timestamp", "partition", "offset", body["roomNo"].alias("roomNo"), body["guests"].alias("guests"),
         body["endDate"].alias("endDate"))
     bad_proof = F.exists("guests", lambda g: ~F.coalesce(g["idProof"].rlike(BASE64_TEXT),
                                                          F.lit(False)))
-    rule = (F.when(~F.col("json_ok") | F.col("roomNo").isNull() | F.col("guests").isNull()
+    rule = (F.when(F.col("roomNo").isNull() | F.col("guests").isNull()
                    | F.col("endDate").isNull(), F.lit("invalid"))
             .when(~F.size("guests").between(1, MAX_GUESTS), F.lit("bad_guest_count"))
             .when(bad_proof, F.lit("bad_id_proof"))
             .when(F.col("roomID").isNull(), F.lit("unknown_room")))
     return (requests.join(rooms.select("roomNo", "roomID", "roomStatus"), "roomNo", "left")
-            .withColumn("rule", rule).drop("json_ok"))
+            .withColumn("rule", rule))
 
 
 def decide_allocations(messages: DataFrame, rooms: DataFrame) -> DataFrame:
@@ -187,7 +186,7 @@ def check_out_job(room_numbers: DataFrame, rooms: DataFrame, guests: DataFrame,
 def checkout_requests(messages: DataFrame) -> DataFrame:
     """Room numbers named by valid 'room-checkouts' records."""
     records = topic_records(messages, "room-checkouts")
-    return records.select(F.from_json(F.col("value"), CHECKOUT_REQUEST)["roomNo"].alias("roomNo")) \
+    return records.select(record_body(CHECKOUT_REQUEST)["roomNo"].alias("roomNo")) \
         .where(F.col("roomNo").isNotNull())
 
 
@@ -226,7 +225,7 @@ def apply_room_changes(rooms: DataFrame, messages: DataFrame) -> DataFrame:
     create it.
     """
     records = topic_records(messages, "room-changes")
-    body = F.from_json(F.col("value"), ROOM_CHANGE)
+    body = record_body(ROOM_CHANGE)
     changes = (records.select(arrival_order().alias("ord"), body.alias("c"))
                .select("ord", "c.*")
                .where(F.col("op").isNotNull() & F.col("roomID").isNotNull()))

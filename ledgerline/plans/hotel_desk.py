@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.windows import running
 from ledgerline.plans import hotel
-from ledgerline.plans.messages import topic_records
+from ledgerline.plans.messages import record_body, topic_records
 from ledgerline.session import fresh_folder
 from ledgerline.sources import files
 from ledgerline.sources.tables import read_table
@@ -29,7 +29,7 @@ def _arrival(topic: str) -> Column:
 
 def desk_checkouts(messages: DataFrame) -> DataFrame:
     """Room number and arrival of every valid 'room-checkouts' record."""
-    room = F.from_json(F.col("value"), hotel.CHECKOUT_REQUEST)["roomNo"].alias("roomNo")
+    room = record_body(hotel.CHECKOUT_REQUEST)["roomNo"].alias("roomNo")
     return (topic_records(messages, "room-checkouts").select(room, _arrival("room-checkouts"))
             .where(F.col("roomNo").isNotNull()))
 

@@ -62,7 +62,7 @@ def decode_messages(records: DataFrame, schema: T.StructType, keep: list[str] |
                     ) -> DataFrame:
     """JSON ``value`` to typed columns, with the ``keep`` columns of the record in front."""
     keep = keep or []
-    decoded = F.from_json(valid_json(F.col("value")), schema)
+    decoded = record_body(schema)
     return records.select(*keep, *[decoded[f.name].alias(f.name) for f in schema.fields])
 
 
@@ -73,14 +73,15 @@ def encode_messages(df: DataFrame, key: Column | None, cols: list[str]) -> DataF
 
 
 def parsed_json(value: Column) -> Column:
-    """The value as a VARIANT; null when it is not valid JSON.
+    """The value as a VARIANT; null when the whole text is not one valid JSON value.
 
-    The parser stops after the first value, so the text is read as the only item of a
-    list: then text after the value, or a second value, makes it invalid.
+    The parser ignores what follows the first value, so the text is read as the first of
+    two list items, the second being its own hash.  Text after the value, a second value or
+    a closing bracket too many would take the hash's place.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
-    only = F.try_variant_get(listed, "$[1]", "variant").isNull()
-    return F.when(only, F.try_variant_get(listed, "$[0]", "variant"))
+    mark = F.sha2(value, 256)
+    listed = F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"'), mark, F.lit('"]')))
+    return F.when(F.try_variant_get(listed, "$[1]", "string") == mark, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def valid_json(value: Column) -> Column:
@@ -88,6 +89,11 @@ def valid_json(value: Column) -> Column:
     return F.when(parsed_json(value).isNotNull(), value)
 
 
+def record_body(schema: T.StructType) -> Column:
+    """The record's JSON ``value`` as a struct; null fields when it is not valid JSON."""
+    return F.from_json(valid_json(F.col("value")), schema)
+
+
 def json_type(variant: Column, path: str) -> Column:
     """JSON type name at ``path`` ('BIGINT', 'STRING', 'VOID' for null ...), null if absent."""
     return F.schema_of_variant(F.try_variant_get(variant, path, "variant"))
@@ -178,7 +184,7 @@ def consolidate_topics(topic_rows: DataFrame, topics: list[str] | None = None) -
     no deduplication."""
     topics = topics or list(MESSAGE_ROUTES.values())
     rows = topic_rows.where(F.col("topic").isin(topics))
-    body = F.from_json(F.col("value"), TYPED_MESSAGE)
+    body = record_body(TYPED_MESSAGE)
     return rows.select(F.col("topic").alias("source_topic"),
                        body["messageKey"].alias("key"), body["message"].alias("message"))
 
@@ -212,10 +218,8 @@ def consolidation_job(topic_rows: DataFrame, out_dir: str, publish: Publish | No
 def inbound_texts(messages: DataFrame) -> DataFrame:
     """Non-null message texts of valid-JSON 'inbound-messages' records."""
     records = topic_records(messages, "inbound-messages")
-    body = F.from_json(F.col("value"), TYPED_MESSAGE)
-    valid = parsed_json(F.col("value")).isNotNull()
-    return records.where(valid).select(body["message"].alias("message")).where(
-        F.col("message").isNotNull())
+    body = record_body(TYPED_MESSAGE)
+    return records.select(body["message"].alias("message")).where(F.col("message").isNotNull())
 
 
 def word_total(texts: DataFrame, column: str = "message") -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.plans import hotel as H
 from ledgerline.plans import hotel_desk as D
+from ledgerline.schemas import TABLE_SCHEMAS, TOPIC_MESSAGES
 from ledgerline.sources.tables import read_table
 
 CASES = [
@@ -179,3 +180,15 @@ def test_desk_equals_handling_records_one_by_one(spark, request, folder, tmp_pat
     accepted = sum(v == "accepted" for v in got.values())
     assert spark.read.parquet(f"{tmp_path}/bookings").count() == accepted
     assert after.count() == guests.count() + spark.read.parquet(f"{tmp_path}/checkin_messages").count()
+
+
+@pytest.mark.parametrize("broken", ["{'roomNo':5}", '{"roomNo":5}]', '{"roomNo":5} please'])
+def test_requests_that_are_not_json_change_nothing(spark, broken):
+    # Broken requests made up for this test.
+    at = dt.datetime(2024, 3, 4)
+    change = broken.replace("roomNo", "roomID").replace(":5", ":5,'op':'delete'" if "'" in broken else ':5,"op":"delete"')
+    records = spark.createDataFrame(
+        [("room-checkouts", 0, 0, at, None, broken), ("room-changes", 0, 0, at, None, change)], TOPIC_MESSAGES)
+    rooms = spark.createDataFrame([(5, 5, 1, "Single", "OCCUPIED", 9.0)], TABLE_SCHEMAS["hotel_rooms"])
+    assert H.checkout_requests(records).count() == D.desk_checkouts(records).count() == 0
+    assert H.apply_room_changes(rooms, records).count() == 1

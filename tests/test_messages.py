@@ -102,9 +102,10 @@ def test_routing_and_consolidation_publish(spark, tmp_path):
 
 def test_only_whole_json_texts_decode(spark):
     # Broken texts made up for this test.
-    texts = ['{"a":1}', "{'a':1}", '{"a":NaN}', '{"a":1} more', '{"a":1},{"a":2}', "", None]
+    texts = ['{"a":1}', "{'a':1}", '{"a":NaN}', '{"a":1} more', '{"a":1},{"a":2}', "", None,
+             '{"a":1}]', '{"a":1}] more', '{"a":1}],[2', '{"a":1}, "x"', ' {"a": 2} ']
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, value string")
     from pyspark.sql import types as T
     schema = T.StructType([T.StructField("a", T.DoubleType())])
     decoded = M.decode_messages(rows, schema, ["i"]).orderBy("i").collect()
-    assert [r.a for r in decoded] == [1.0, None, None, None, None, None, None]
+    assert [r.a for r in decoded] == [1.0] + [None] * 10 + [2.0]

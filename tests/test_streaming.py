@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from ledgerline.schemas import TOPIC_MESSAGES
 from ledgerline.sources.tables import read_table
 from ledgerline.streaming import jobs as J
+from ledgerline.streaming import upkeep as U
 from ledgerline.streaming.sources import landed_records
+from ledgerline.streaming.versions import current_state
 
 CASES = [
     (J.run_sales_stream_job, J.SALES_STREAM_JOB_SQL),
@@ -16,6 +18,7 @@ CASES = [
     (J.run_order_enrichment_stream, J.ORDER_ENRICHMENT_STREAM_SQL),
     (J.run_replayed_record_dedup, J.REPLAYED_RECORD_DEDUP_SQL),
     (J.run_table_replay_messages, J.TABLE_REPLAY_MESSAGES_SQL),
+    (U.run_rating_partials_retention, U.RATING_PARTIALS_RETENTION_SQL),
 ]
 
 
@@ -141,8 +144,9 @@ def test_lagging_partitions_lose_nothing(spark, check_sql, small_dir, tmp_path):
 
 def test_readers_keep_the_last_announced_version(spark, tmp_path):
     path, versions = str(tmp_path / "m"), str(tmp_path / "versions")
-    J.publish_version({path: spark.range(1)}, versions, 0, "parquet")
-    J.publish_version({path: spark.range(2)}, versions, 1, "parquet")
+    first = current_state(spark, versions).after_batch(0)
+    J.publish_version({path: spark.range(1)}, versions, first, "parquet")
+    J.publish_version({path: spark.range(2)}, versions, first.after_batch(1), "parquet")
     # A version whose tables are written but that is not announced yet.
     spark.range(3).write.parquet(f"{path}/version=2")
     assert J.current_metrics(spark, path, versions).count() == 2
@@ -160,3 +164,46 @@ def test_stream_reads_a_folder_of_part_files(spark, check_sql, small_dir, tmp_pa
     read_table(spark, small_dir, "topic_messages").repartition(3).write.parquet(
         str(tmp_path / "topic_messages.parquet"))
     check_sql(J.run_replayed_record_dedup(spark, str(tmp_path)), J.REPLAYED_RECORD_DEDUP_SQL, small_dir)
+
+
+def _stored(df):
+    return sorted(map(repr, df.select(sorted(df.columns)).collect()))
+
+
+def test_upkeep_between_two_runs_of_the_streams(spark, check_sql, small_dir, tmp_path):
+    """Merged and expired while stopped; a second time changes nothing; resumed with all records again."""
+    landing, sales, ratings = (str(tmp_path / name) for name in ("landing", "sales", "ratings"))
+    (tmp_path / "landing").mkdir()
+
+    def run():
+        stream = lambda: (spark.readStream.schema(TOPIC_MESSAGES).option("maxFilesPerTrigger", "1")
+                          .option("recursiveFileLookup", "true").parquet(landing))
+        J.sales_stream_job(stream(), J._tables(spark, small_dir, "store_features", "store_directory"), sales,
+                           f"{sales}-at", {"availableNow": True}).awaitTermination()
+        J.ratings_stream_job(stream(), J._tables(spark, small_dir, "movie_catalog", "viewer_profiles"), ratings,
+                             f"{ratings}-at", {"availableNow": True}).awaitTermination()
+
+    for topic in ("weekly_sales", "movie-ratings"):
+        _land_in_pieces(spark, small_dir, f"{landing}/{topic}", topic, 2)
+    run()
+    before = _stored(U.sales_history(spark, sales)), _stored(U.ratings_history(spark, ratings))
+    assert all(before)
+    states = U.compact_sales(spark, sales), U.compact_ratings(spark, ratings)
+    assert (_stored(U.sales_history(spark, sales)), _stored(U.ratings_history(spark, ratings))) == before
+    assert (U.compact_sales(spark, sales), U.compact_ratings(spark, ratings)) == states
+    lost = U.ratings_history(spark, ratings).where("date < '2024-03-07'").count()
+    report = U.expire_ratings(spark, ratings, U.RETENTION_AS_OF)
+    assert lost == report.agg(F.sum("rows")).first()[0] > 0
+    assert U.expire_ratings(spark, ratings, U.RETENTION_AS_OF) is None
+    out = J.ratings_outputs(ratings)
+    check_sql(J.current_metrics(spark, out.movie_metrics, out.versions), U.RATING_PARTIALS_RETENTION_SQL, small_dir)
+
+    _land_in_pieces(spark, small_dir, f"{landing}/again", "movie-ratings", 2)
+    _land_in_pieces(spark, small_dir, f"{landing}/more", "weekly_sales", 1)
+    run()
+    check_sql(J.current_metrics(spark, out.movie_metrics, out.versions), U.RATING_PARTIALS_RETENTION_SQL, small_dir)
+    assert _stored(U.sales_history(spark, sales)) == before[0]
+    for name, path in out.metrics().items():
+        kept = J.ratings_partials(U.ratings_history(spark, ratings))[name].groupBy(*J.RATINGS_METRIC_KEYS[name]).agg(
+            F.sum("s").alias("s"), F.sum("n").alias("n"))
+        assert _stored(J.ratings_metrics_from_sums(kept, name)) == _stored(J.current_metrics(spark, path, out.versions))

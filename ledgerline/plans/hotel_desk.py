@@ -53,6 +53,15 @@ def decide_desk(messages: DataFrame, rooms: DataFrame) -> DataFrame:
     return requests.join(winners, ["roomNo", "at"], "left").withColumn("verdict", verdict).drop("rule", "won")
 
 
+def next_rooms(decided: DataFrame, left: DataFrame, rooms: DataFrame) -> DataFrame:
+    """The room snapshot after the decisions; ``left`` has each room's latest check-out."""
+    last = (decided.where("verdict = 'accepted'").groupBy("roomNo").agg(F.max("at").alias("taken"))
+            .join(left, "roomNo", "full_outer"))
+    status = (F.when(F.col("taken").isNotNull() & (F.col("left").isNull() | (F.col("taken") > F.col("left"))), "OCCUPIED")
+              .when(F.col("left").isNotNull(), "AVAILABLE").otherwise(F.col("roomStatus")))
+    return rooms.join(last, "roomNo", "left").withColumn("roomStatus", status).select(*rooms.columns)
+
+
 def checkin_messages(checkins: DataFrame) -> DataFrame:
     """Check-in events in broker form, keyed by the request's partition and offset."""
     return checkins.select(F.lit(CHECKIN_TOPIC).alias("topic"), F.concat_ws("-", "partition", "offset").alias("key"),
@@ -70,12 +79,7 @@ def desk_job(messages: DataFrame, rooms: DataFrame, guests: DataFrame, out_dir:
     left = desk_checkouts(messages).groupBy("roomNo").agg(F.max("at").alias("left"))
     stays = F.when(F.col("left").isNull() | (F.col("at") > F.col("left")), "ACTIVE").otherwise("INACTIVE")
     made = hotel.allocation_changes(decided.join(left, "roomNo", "left"), rooms, F.to_date("timestamp"), stays)
-    last = (decided.where("verdict = 'accepted'").groupBy("roomNo").agg(F.max("at").alias("taken"))
-            .join(left, "roomNo", "full_outer"))
-    status = (F.when(F.col("taken").isNotNull() & (F.col("left").isNull() | (F.col("taken") > F.col("left"))), "OCCUPIED")
-              .when(F.col("left").isNotNull(), "AVAILABLE").otherwise(F.col("roomStatus")))
-    files.store(rooms.join(last, "roomNo", "left").withColumn("roomStatus", status).select(*rooms.columns),
-                f"{out_dir}/rooms")
+    files.store(next_rooms(decided, left, rooms), f"{out_dir}/rooms")
 
     _, before = hotel.check_out(left, rooms, guests)
     files.store(before.unionByName(made.new_guests), f"{out_dir}/guests")

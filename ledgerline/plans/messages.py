@@ -112,10 +112,11 @@ def decode_ratings(messages: DataFrame) -> DataFrame:
                            ["partition", "offset", F.col("timestamp").alias("broker_time")])
 
 
-def quarantine_sales(messages: DataFrame) -> DataFrame:
+def quarantine_sales(messages: DataFrame, *keep: str) -> DataFrame:
     """Each 'weekly_sales' record as 'valid' with its fields, or 'invalid' with the
     first failing reason: 'malformed' for text that is not JSON, else 'missing '
-    and the first absent, null or mistyped field."""
+    and the first absent, null or mistyped field.  ``keep`` names further columns of
+    the record to keep."""
     records = topic_records(messages, "weekly_sales")
     v = parsed_json(F.col("value"))
     checks = [
@@ -135,7 +136,7 @@ def quarantine_sales(messages: DataFrame) -> DataFrame:
               .alias(f.name) for f in SALES_RECORD.fields]
     return records.select("partition", "offset",
                           F.when(valid, "valid").otherwise("invalid").alias("status"),
-                          reason.alias("reason"), *fields)
+                          reason.alias("reason"), *fields, *keep)
 
 
 def quarantine_job(messages: DataFrame, out_dir: str) -> DataFrame:

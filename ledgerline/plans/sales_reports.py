@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators.windows import running
 from ledgerline.plans import retail
 from ledgerline.sources.tables import read_table
 
@@ -86,3 +87,37 @@ r AS (SELECT Store, Weekly_Sales,
       FROM weekly_sales s)
 SELECT Store, reason, count(*) AS n_rows, sum(Weekly_Sales) FILTER (NOT isnan(Weekly_Sales)) AS amount
 FROM r GROUP BY Store, reason"""
+
+
+def latest_conditions(sales: DataFrame, features: DataFrame) -> DataFrame:
+    """Each sale with the latest complete features row of its store at or before its date.
+
+    Of several rows of one date the smallest by its measures counts.  Dates compare as text.
+    Only the distinct dates of each store are ordered; a running maximum carries the last
+    known row over partitions, so a busy store is spread over tasks.
+    """
+    known = (retail.complete_rows(features).groupBy("Store", "Date").agg(F.min(F.struct(retail.FEATURE_MEASURES)).alias("m"))
+             .select("Store", "Date", F.struct(F.col("Date").alias("features_date"), "m.*").alias("known"),
+                     F.lit(False).alias("asked")))
+    asked = sales.select("Store", "Date").distinct().select(
+        "Store", "Date", F.lit(None).cast(known.schema["known"].dataType).alias("known"), F.lit(True).alias("asked"))
+    found = running(known.unionByName(asked), ["Store"], [F.col("Date"), F.col("asked")], {"latest": ("max", F.col("known"))})
+    return sales.join(found.where("asked").select("Store", "Date", "latest"), ["Store", "Date"]).select(
+        *retail.SALES_COLUMNS, "latest.*")
+
+
+def run_sales_latest_conditions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return latest_conditions(retail.validate_sales(read_table(spark, base_dir, "weekly_sales")),
+                             read_table(spark, base_dir, "store_features"))
+
+
+SALES_LATEST_CONDITIONS_SQL = """
+WITH f AS (SELECT DISTINCT ON (Store, Date) * FROM store_features
+           WHERE Store IS NOT NULL AND Date IS NOT NULL AND Temperature IS NOT NULL AND NOT isnan(Temperature)
+             AND Fuel_Price IS NOT NULL AND NOT isnan(Fuel_Price) AND CPI IS NOT NULL AND NOT isnan(CPI)
+             AND Unemployment IS NOT NULL AND NOT isnan(Unemployment)
+           ORDER BY Store, Date, Temperature, Fuel_Price, CPI, Unemployment),
+s AS (SELECT * FROM weekly_sales WHERE Weekly_Sales >= 0 AND Store IS NOT NULL AND Dept IS NOT NULL
+        AND Date IS NOT NULL AND IsHoliday IS NOT NULL)
+SELECT s.*, f.Date AS features_date, f.Temperature, f.Fuel_Price, f.CPI, f.Unemployment
+FROM s ASOF LEFT JOIN f ON s.Store = f.Store AND s.Date >= f.Date"""

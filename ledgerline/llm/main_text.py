@@ -6,8 +6,9 @@ the article is no furniture, whatever its class, and neither is one with dense t
 only its class, id or role speaks against.  The text lengths are then summed over sliding
 windows of lines.  Where the sum surges there is an article, which reaches from the dive to
 nothing before the surge to the dive after it.  A surge takes a paragraph's worth of text
-outside links; when there is none, the densest range is the article.  What the page declares as its text, in article and main elements, is kept whole, and
-text beside it only when it is so much denser that the declared part can only be a teaser.
+outside links; when there is none, the densest range is the article.  What the page
+declares as its text, in article and main elements, is kept whole, and text beside it only
+when it is so much denser that the declared part can only be a teaser.
 """
 
 from __future__ import annotations
@@ -33,9 +34,9 @@ SURGE_CHARS = 80
 # Text in an article or main element counts so many times when densities are compared.
 DECLARED_WEIGHT = 10
 
-RAW = "script|style|noscript|template|textarea|title|iframe|object|svg|math"
+RAW = "script|style|noscript|template|textarea|title|iframe|object|svg|annotation-xml|annotation"
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|</?[a-z][^>]*>|<[!?/][^>]*>""", re.S | re.I)
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer "
@@ -49,6 +50,10 @@ FURNITURE_WORDS = re.compile(
     r"(?<![a-z])(?:ads?|adverts?|advertisement|advertising|sponsored|promo|banner|menu|nav|navbar|navigation|"
     r"breadcrumbs?|sidebar|complementary|contentinfo|footer|cookies?|consent|notices?|alert|popup|modal|overlay|"
     r"newsletter|subscribe|share|sharing|social|related|comments?|disqus|replies|respond|widget)(?![a-z])", re.I)
+# Names of elements that hold readers' comments, not of pages that allow them.
+COMMENT_NAMES = re.compile(
+    r"(?:comments?|disqus|replies|respond)(?:[-_](?:list|area|section|thread|wrap|wrapper|container|block|body|content|item))?",
+    re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
@@ -65,6 +70,10 @@ class Marked:
     holds_article: bool = False
     end: int = -1
 
+    @property
+    def comments(self) -> bool:
+        return any(map(COMMENT_NAMES.fullmatch, self.names))
+
 
 def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray]:
     """A page's lines, the length of each one's text outside links, and whether it is
@@ -129,6 +138,8 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray]:
                     if element.holds_article:
                         break
                     element.holds_article = True
+                    if element.comments:  # a comment marked up as an article says nothing of what is around
+                        break
         elif not closing and name not in EMPTY:
             sure, names = _furniture_marks(name, attributes, any(open_main.values()))
             if sure or names:
@@ -162,11 +173,20 @@ def _furniture_marks(name: str, attributes: str, inside: bool) -> tuple[bool, fr
 def _without_furniture(lengths: np.ndarray, declared: np.ndarray, marked: list[Marked]) -> np.ndarray:
     """Which lines stay: all but those of furniture, of which only the empty first ones do.
 
-    An element that holds an article or main element is none.  Names alone do not make an
+    An element that holds an article or main element is none.  Readers' comments are always
+    furniture, unless the page has no other text.  Names alone do not make an
     element furniture when its text is about as dense as the page's densest, and then they
     say nothing about other elements of the page either.
     """
     stay = np.ones(len(lengths), dtype=bool)
+    rest = lengths.copy()
+    for element in marked:
+        if element.comments or element.sure and not element.holds_article:
+            rest[element.start:element.end] = 0
+    if rest[declared].any() or window_sums(rest).max(initial=0) >= SURGE_CHARS:
+        for element in marked:
+            if element.comments:
+                element.sure, element.holds_article = True, False
     weighted = np.where(declared, DECLARED_WEIGHT, 1) * lengths
     for element in marked:
         if element.sure and not element.holds_article:

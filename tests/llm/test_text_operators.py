@@ -69,6 +69,19 @@ def test_whole_range_without_declared_article(page, expected):
     assert main_text.main_text(page.format(text)) == expected.format(text).replace("|", "\n\n")
 
 
+@pytest.mark.parametrize("page, expected", [
+    ("<article><h1>Tides</h1><svg/><p>{0}</p><svg width='9' /><p>End.</p></article>", "Tides|{0}|End."),
+    ("<article><p>So <math><mi>a</mi><mo>=</mo><mn>2</mn><annotation>a=2</annotation></math> here.</p></article>", "So a=2 here."),
+    ("<article><p>Short.</p><section class='comments'><p>{0}</p><p>{0}</p></section></article>", "Short."),
+    ("<article><p>{0}</p></article><ol class='comment-list'><li><article><p>{0}</p></article></ol>", "{0}"),
+    ("<div><p>{0}</p></div><div id='comments'><p>{0}{0}</p><p>{0}</p></div>", "{0}"),
+    ("<div id='comments'><article><p>{0}</p></article></div>", "{0}"),
+])
+def test_icons_formulas_and_comments(page, expected):
+    text = PARAGRAPH.strip()
+    assert main_text.main_text(page.format(text)) == expected.format(text).replace("|", "\n\n")
+
+
 def test_short_article_is_whole_and_extra_columns_stay(spark):
     html = "<nav><p>Menu</p></nav><article><h1>Hi</h1><p>Yes.<p>No &lt;b&gt;</article><p>Outside, and much longer.</p>"
     pages = spark.createDataFrame([(1, html, "x"), (1, html, "x"), (2, None, None)], "page_id long, html string, text string")

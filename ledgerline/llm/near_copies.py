@@ -24,8 +24,10 @@ import pyarrow as pa
 from pandas.util import hash_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.llm.corpus import chunks, content, run_starts, stored
+from ledgerline.operators.windows import with_row_index
 from ledgerline.sources.tables import read_table
 
 WORDS = 5
@@ -145,7 +147,7 @@ def components(edges: DataFrame) -> DataFrame:
 
 def near_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
-    """Every row's class: ``id_col`` (a long), ``class_id``, ``links``, ``text_id``, ``copies``.
+    """Every row's class: ``id_col`` (whole numbers as longs), ``class_id``, ``links``, ``text_id``, ``copies``.
 
     ``class_id`` is the smallest id connected to the document through near copies, the
     document's own if it has none.  ``links`` counts the other text classes at least
@@ -155,6 +157,8 @@ def near_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     texts, any one is compared.  Rows without an id are left out.  An empty table gives no
     rows.
     """
+    if not isinstance(docs.schema[id_col].dataType, T.IntegralType):
+        return _classes_by_number(docs, id_col, text_col, similarity, recall)
     bands, rows = banding(similarity, recall)
     source = docs.select(F.col(id_col).cast("long").alias("id"), content(text_col).alias("text")).where("id IS NOT NULL")
 
@@ -233,6 +237,18 @@ def near_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             .select(F.col("id").alias(id_col), "class_id", "links", "text_id", "copies"))
 
 
+def _classes_by_number(docs: DataFrame, id_col: str, *options) -> DataFrame:
+    """``near_classes`` for other ids: they are numbered in their order, and named again at the end."""
+    ids = docs.select(F.col(id_col).alias("__name")).where("__name IS NOT NULL").distinct()
+    numbers = with_row_index(ids, [F.col("__name")], "__id")
+    text_col, *others = options
+    found = near_classes(docs.join(numbers, F.col(id_col) == F.col("__name")).select("__id", text_col), "__id", text_col, *others)
+    for column in ("__id", "class_id", "text_id"):
+        names = numbers.select(F.col("__id").alias(column), "__name")
+        found = found.join(names, column).withColumn(column, F.col("__name")).drop("__name")
+    return found.withColumnRenamed("__id", id_col).select(id_col, "class_id", "links", "text_id", "copies")
+
+
 def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
     """The rows of one cell after another, from batches sorted by cell."""
     cell: list[tuple] = []

@@ -43,6 +43,16 @@ def test_copies(docs):
     assert exact_copies.mark_copies(docs.limit(0)).count() == 0
 
 
+def test_near_copies_with_text_ids(docs):
+    name = F.format_string("d%04d", "doc_id")
+    numbered = {f"d{r.doc_id:04}": (f"d{r.class_id:04}", r.links, f"d{r.text_id:04}", r.copies)
+                for r in near_copies.near_classes(docs).collect()}
+    named = docs.withColumn("doc_id", name)
+    assert {r.doc_id: tuple(r)[1:] for r in near_copies.near_classes(named).collect()} == numbered
+    left = {r.doc_id for r in near_copies.drop_near_copies(named).collect()}
+    assert left == {i for i, found in numbered.items() if i == found[0]}
+
+
 def test_near_copies_equal_brute_force(docs, monkeypatch):
     monkeypatch.setattr(near_copies, "PART_MEMBERS", 3)  # so that buckets are dealt out as cells
     sets = {}

@@ -66,10 +66,11 @@ def decode_messages(records: DataFrame, schema: T.StructType, keep: list[str] |
     return records.select(*keep, *[decoded[f.name].alias(f.name) for f in schema.fields])
 
 
-def encode_messages(df: DataFrame, key: Column | None, cols: list[str]) -> DataFrame:
-    """Rows to broker form: a string ``key`` (or null) and a JSON object ``value``."""
+def encode_messages(df: DataFrame, key: Column | None, cols: list[str], keep: list[str] | None = None) -> DataFrame:
+    """Rows to broker form: a string ``key`` (or null) and a JSON object ``value``, with the
+    ``keep`` columns in front."""
     key_col = key.cast("string") if key is not None else F.lit(None).cast("string")
-    return df.select(key_col.alias("key"), F.to_json(F.struct(*cols)).alias("value"))
+    return df.select(*(keep or []), key_col.alias("key"), F.to_json(F.struct(*cols)).alias("value"))
 
 
 def parsed_json(value: Column) -> Column:

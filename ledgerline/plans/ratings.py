@@ -325,10 +325,6 @@ def run_demographic_rating_metrics(spark: SparkSession, base_dir: str) -> DataFr
     return demographic_metrics(*_tables(spark, base_dir))
 
 
-def run_ranked_metrics_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ranked_metrics(movie_metrics(*_tables(spark, base_dir)))
-
-
 def run_metadata_conform(spark: SparkSession, base_dir: str) -> DataFrame:
     return conform_metadata(read_table(spark, base_dir, "movie_metadata"))
 

@@ -11,6 +11,7 @@ repeating rows, and once the index passes the last row the stream stays silent.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.operators.windows import with_row_index
+from ledgerline.plans.messages import encode_messages
 
 
 def replay_order() -> list[Column]:
@@ -29,9 +31,7 @@ def replay_messages(ratings: DataFrame) -> DataFrame:
     """Every rating row as (idx, key, value): gap-free idx in replay order, the user
     id as key, and a JSON object of the row with null fields omitted."""
     indexed = with_row_index(ratings, replay_order(), "idx")
-    return indexed.select("idx", F.col("userId").cast("string").alias("key"),
-                          F.to_json(F.struct("userId", "movieId", "rating", "timestamp"))
-                          .alias("value"))
+    return encode_messages(indexed, F.col("userId"), ["userId", "movieId", "rating", "timestamp"], keep=["idx"])
 
 
 def write_replay_table(messages: DataFrame, path: str) -> None:
@@ -60,3 +60,27 @@ def replay_job(spark: SparkSession, table_path: str, publish: Callable[[DataFram
 
     return (ticks.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
             .trigger(processingTime=every).start())
+
+
+def replay_to_end(spark: SparkSession, table_path: str, out_dir: str, checkpoint: str, rows_per_batch: int,
+                  every: str = "1 second") -> DataFrame:
+    """Replay the stored messages into ``<out_dir>/batch_id=<id>`` folders until the last one is out.
+
+    A stopped replay goes on where it was.  Returns the published messages.
+    """
+    last = spark.read.parquet(table_path).agg(F.max("idx")).first()[0]
+    finished = threading.Event()
+
+    def publish(rows: DataFrame, batch_id: int) -> None:
+        # Written even when no rows are left, so that the folder exists for an empty table.
+        rows.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        if last is None or rows.where(F.col("idx") == last).count() or rows.isEmpty():
+            finished.set()
+
+    query = replay_job(spark, table_path, publish, checkpoint, rows_per_batch, every)
+    while not finished.wait(0.2) and query.isActive:
+        pass
+    if query.exception():
+        raise query.exception()
+    query.stop()
+    return spark.read.schema(spark.read.parquet(table_path).schema).parquet(out_dir)

@@ -2,13 +2,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.plans import ratings as R
+from ledgerline.plans import ratings_jobs as RJ
 
 CASES = [
     (R.run_ratings_enrichment, R.RATINGS_ENRICHMENT_SQL),
     (R.run_movie_rating_metrics, R.MOVIE_RATING_METRICS_SQL),
     (R.run_genre_rating_metrics, R.GENRE_RATING_METRICS_SQL),
     (R.run_demographic_rating_metrics, R.DEMOGRAPHIC_RATING_METRICS_SQL),
-    (R.run_ranked_metrics_feed, R.RANKED_METRICS_FEED_SQL),
+    (RJ.run_ranked_metrics_feed, R.RANKED_METRICS_FEED_SQL),
     (R.run_metadata_conform, R.METADATA_CONFORM_SQL),
     (R.run_title_year_extraction, R.TITLE_YEAR_EXTRACTION_SQL),
     (R.run_catalog_duplicate_audit, R.CATALOG_DUPLICATE_AUDIT_SQL),
@@ -32,7 +33,7 @@ def test_matches_reference_sql(spark, check_sql, request, run, sql, folder):
 
 
 def test_ranked_feed_is_in_rank_order(spark, check_sql, small_dir):
-    ranked = R.run_ranked_metrics_feed(spark, small_dir).orderBy("rank")
+    ranked = RJ.run_ranked_metrics_feed(spark, small_dir).orderBy("rank")
     check_sql(ranked, R.RANKED_METRICS_FEED_SQL + " ORDER BY rank", small_dir, ordered=True)
 
 
@@ -64,7 +65,7 @@ def test_genre_recoding_and_empty_tokens(spark):
 
 def test_ranked_feed_json_in_rank_order(spark, small_dir):
     import json
-    rows = R.ranked_metrics_json(R.run_ranked_metrics_feed(spark, small_dir)).collect()
+    rows = R.ranked_metrics_json(RJ.run_ranked_metrics_feed(spark, small_dir)).collect()
     assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
     first = json.loads(rows[0].json)
     assert set(first) <= {"movieId", "title", "genres", "averageRating", "totalRating"}

@@ -8,7 +8,7 @@ from ledgerline.schemas import TOPIC_MESSAGES
 from ledgerline.sources.tables import read_table
 from ledgerline.streaming import jobs as J
 from ledgerline.streaming import upkeep as U
-from ledgerline.streaming.sources import landed_records
+from ledgerline.streaming.sources import landed_records, write_stream_console, write_stream_files
 from ledgerline.streaming.versions import current_state
 
 CASES = [
@@ -207,3 +207,15 @@ def test_upkeep_between_two_runs_of_the_streams(spark, check_sql, small_dir, tmp
         kept = J.ratings_partials(U.ratings_history(spark, ratings))[name].groupBy(*J.RATINGS_METRIC_KEYS[name]).agg(
             F.sum("s").alias("s"), F.sum("n").alias("n"))
         assert _stored(J.ratings_metrics_from_sums(kept, name)) == _stored(J.current_metrics(spark, path, out.versions))
+
+
+def test_file_and_console_sinks(spark, small_dir, tmp_path):
+    stream = landed_records(spark, f"{small_dir}/topic_messages.parque[t]").where("topic = 'order-events'")
+    query = write_stream_files(stream, f"{tmp_path}/out", f"{tmp_path}/at", "parquet", {"availableNow": True})
+    query.awaitTermination()
+    stored = read_table(spark, small_dir, "topic_messages").where("topic = 'order-events'")
+    assert spark.read.parquet(f"{tmp_path}/out").count() == stored.count()
+    shown = write_stream_console(stream.select("offset"), trigger="0 seconds")
+    shown.processAllAvailable()
+    shown.stop()
+    assert sum(p["numInputRows"] for p in shown.recentProgress) > 0

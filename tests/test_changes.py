@@ -4,7 +4,6 @@ import datetime as dt
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerline.plans import corrections, hotel, meetings, room_snapshots, sales_reports
 from ledgerline.schemas import TOPIC_MESSAGES

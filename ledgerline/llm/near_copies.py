@@ -10,6 +10,9 @@ Candidates are then compared on their full shingle sets.
 * A large bucket is dealt out as cells: its members are split into parts, and each pair of
   parts is a task's work.  Cells report how many links each member has and what it is
   connected to, never the pairs themselves, so the output grows with the members.
+* Where only the classes matter, a part of a large bucket is compared within itself and with a
+  few members that visit all parts.  Only members still apart from most of their bucket
+  then meet the other parts, so the work grows with the members, not with their pairs.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pandas.util import hash_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +39,8 @@ RECALL = 0.999
 MOST_HASHES = 128
 # A part of a bucket has about this many members and shingles at most.
 PART_MEMBERS, PART_SHINGLES = 1000, 1_000_000
+# About so many members of a bucket visit all of its parts.
+VISITORS = 8
 COLUMNS = 4096
 WORD = re.compile(r"\w+")
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -145,20 +150,95 @@ def components(edges: DataFrame) -> DataFrame:
         before = now
 
 
+def parts_for(members: Column, total: Column) -> Column:
+    """Parts that ``members`` texts with ``total`` shingles are split into."""
+    return F.ceil(F.greatest(members / PART_MEMBERS, total / PART_SHINGLES)).cast("int")
+
+
+def cells_with(part: Column, others: Column) -> Column:
+    """The cells in which a member of ``part`` meets the ``others``."""
+    return F.transform(others, lambda other: F.struct(F.least(part, other).alias("low"), F.greatest(part, other).alias("high")))
+
+
+def compare_in_cells(texts: DataFrame, places: DataFrame, similarity: float, once: bool) -> DataFrame:
+    """Members (``a``) with links in a cell: how many, and the smallest one they connect to (``b``).
+
+    ``places`` has a row per ``id`` and ``bucket`` with the member's ``part`` and its ``cells``.
+    With ``once``, a pair that meets in several buckets counts in the first of them.
+    """
+    # A document has a place in each band at most, so these lists are short.
+    wanted = places.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("bucket", "part", "cells"))).alias("places"))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            places = batch.column(2).to_pylist()
+            for part in chunks(texts, 1 << 18):
+                runs, starts = shingles(texts[part])
+                dealt = []
+                for id_, own, found in zip(ids[part], np.split(runs, starts[1:]), places[part]):
+                    data = np.unique(own).tobytes()
+                    for i, place in enumerate(found):
+                        earlier = [p["bucket"] for p in found[:i]] if once else []
+                        dealt += [(place["bucket"], cell["low"], cell["high"], place["part"], id_, earlier, data)
+                                  for cell in place["cells"]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(zip(*dealt), cell_types)], names=cell_names)
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in cells(batches):
+            members = {row[4]: row for row in cell}
+            ids = np.array(sorted(members), dtype=np.int64)
+            found = [members[i] for i in ids.tolist()]
+            links, root = compare([np.frombuffer(row[6], np.uint64) for row in found], np.array([r[3] for r in found]),
+                                  [np.array(row[5], dtype=np.int64) for row in found], found[0][1] != found[0][2],
+                                  similarity)
+            hit = links > 0
+            if hit.any():
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x, pa.int64()) for x in (ids[hit], links[hit], ids[root][hit])], names=["a", "links", "b"])
+
+    cell_names = ["bucket", "low", "high", "part", "id", "earlier", "data"]
+    cell_types = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
+    return stored(texts.join(wanted, "id")
+                  .mapInArrow(deal, "bucket long, low int, high int, part int, id long, earlier array<long>, data binary")
+                  .repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
+                  .mapInArrow(check, "a long, links long, b long"))
+
+
+def places_apart(places: DataFrame, roots: DataFrame) -> DataFrame:
+    """Places in the split buckets whose members are not all connected yet, with new cells:
+    members outside the bucket's largest class meet everyone, the others only them."""
+    split = (places.where("parts > 1").join(roots.select(F.col("a").alias("id"), F.col("b").alias("root")), "id", "left")
+             .withColumn("root", F.coalesce("root", "id")))
+    classes = split.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("total"))
+    apart = (classes.groupBy("bucket").agg(F.max(F.struct("n", "root", "total")).alias("main"),
+                                           F.sum("n").alias("n"), F.sum("total").alias("total"))
+             .where(F.col("n") > F.col("main.n"))
+             .select("bucket", F.col("main.root").alias("main"),
+                     parts_for(F.col("n") - F.col("main.n"), F.col("total") - F.col("main.total")).alias("extra")))
+    inside = F.col("root") == F.col("main")
+    part = F.when(inside, F.col("extra") + F.col("part")).otherwise(F.pmod(F.xxhash64("id"), "extra").cast("int"))
+    others = F.sequence(F.lit(0), F.col("extra") - 1 + F.when(inside, 0).otherwise(F.col("parts")))
+    return (split.join(apart, "bucket").withColumn("part", part)
+            .select("id", "bucket", "part", cells_with(F.col("part"), others).alias("cells")))
+
+
 def near_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
+                 similarity: float = SIMILARITY, recall: float = RECALL, count_links: bool = True) -> DataFrame:
     """Every row's class: ``id_col`` (whole numbers as longs), ``class_id``, ``links``, ``text_id``, ``copies``.
 
     ``class_id`` is the smallest id connected to the document through near copies, the
     document's own if it has none.  ``links`` counts the other text classes at least
-    ``similarity`` alike.  ``text_id`` is the smallest id with the same shingles, and
+    ``similarity`` alike; without ``count_links`` it is null, and large classes take much
+    less work.  ``text_id`` is the smallest id with the same shingles, and
     ``copies`` the number of such rows.  A null text counts as empty; all empty texts are
     copies of each other.  Ids should be unique: of rows with the same id and different
     texts, any one is compared.  Rows without an id are left out.  An empty table gives no
     rows.
     """
     if not isinstance(docs.schema[id_col].dataType, T.IntegralType):
-        return _classes_by_number(docs, id_col, text_col, similarity, recall)
+        return _classes_by_number(docs, id_col, text_col, similarity, recall, count_links)
     bands, rows = banding(similarity, recall)
     source = docs.select(F.col(id_col).cast("long").alias("id"), content(text_col).alias("text")).where("id IS NOT NULL")
 
@@ -185,54 +265,29 @@ def near_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                     F.bit_xor(F.xxhash64("id")).alias("one"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("two"))
                .where("members > 1")
                .groupBy("members", "one", "two").agg(F.min("bucket").alias("bucket"), F.max("total").alias("total"))
-               .select("bucket", F.ceil(F.greatest(F.col("members") / PART_MEMBERS, F.col("total") / PART_SHINGLES))
-                       .cast("int").alias("parts")))
-    # A document has a place in each band at most, so these lists are short.
-    wanted = (places.join(buckets, "bucket").groupBy("id")
-              .agg(F.sort_array(F.collect_list(F.struct("bucket", "parts"))).alias("places")))
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            places = batch.column(2).to_pylist()
-            for part in chunks(texts, 1 << 18):
-                runs, starts = shingles(texts[part])
-                dealt = []
-                for id_, own, found in zip(ids[part], np.split(runs, starts[1:]), places[part]):
-                    data, hashed = np.unique(own).tobytes(), int(hash_array(np.array([id_]))[0])
-                    for i, place in enumerate(found):
-                        mine = hashed % place["parts"]
-                        earlier = [p["bucket"] for p in found[:i]]
-                        dealt += [(place["bucket"], min(mine, other), max(mine, other), mine, id_, earlier, data)
-                                  for other in range(place["parts"])]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*dealt), cell_types)], names=cell_names)
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cell in cells(batches):
-            members = {row[4]: row for row in cell}
-            ids = np.array(sorted(members), dtype=np.int64)
-            found = [members[i] for i in ids.tolist()]
-            links, root = compare([np.frombuffer(row[6], np.uint64) for row in found], np.array([r[3] for r in found]),
-                                  [np.array(row[5], dtype=np.int64) for row in found], found[0][1] != found[0][2],
-                                  similarity)
-            hit = links > 0
-            if hit.any():
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, pa.int64()) for x in (ids[hit], links[hit], ids[root][hit])], names=["a", "links", "b"])
-
-    cell_names = ["bucket", "low", "high", "part", "id", "earlier", "data"]
-    cell_types = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
-    found = stored(source.join(wanted, "id")
-                   .mapInArrow(deal, "bucket long, low int, high int, part int, id long, earlier array<long>, data binary")
-                   .repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
-                   .mapInArrow(check, "a long, links long, b long"))
-    links = found.groupBy("a").agg(F.sum("links").alias("links"))
+               .select("bucket", "members", parts_for(F.col("members"), F.col("total")).alias("parts")))
+    placed = places.join(buckets, "bucket").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+    part, all_parts = F.col("part"), F.sequence(F.lit(0), F.col("parts") - 1)
+    if count_links:
+        found = compare_in_cells(source, placed.withColumn("cells", cells_with(part, all_parts)), similarity, once=True)
+    else:
+        placed = stored(placed)
+        visits = F.when(F.pmod(F.xxhash64("id", F.lit(1)), "members") < VISITORS, all_parts).otherwise(F.array(part))
+        own = F.transform(visits, lambda visited: F.struct(visited.alias("low"), visited.alias("high")))
+        found = compare_in_cells(source, placed.withColumn("cells", own), similarity, once=False)
     roots = components(found.where("a != b").select("a", "b").distinct())
+    if not count_links:
+        apart = stored(places_apart(placed, roots))
+        if not apart.isEmpty():
+            more = compare_in_cells(source, apart, similarity, once=False)
+            roots = components(roots.unionAll(more.where("a != b").select("a", "b")).distinct())
+    links = found.groupBy("a").agg(F.sum("links").alias("links"))
     classes = (texts.select("shingles", "copies", F.col("id").alias("a"))
                .join(links, "a", "left").join(roots, "a", "left")
                .select("shingles", F.coalesce("b", "a").alias("class_id"),
                        F.coalesce("links", F.lit(0).cast("long")).alias("links"), F.col("a").alias("text_id"), "copies"))
+    if not count_links:
+        classes = classes.withColumn("links", F.lit(None).cast("long"))
     return (sketches.select("id", "shingles").join(classes, "shingles")
             .select(F.col("id").alias(id_col), "class_id", "links", "text_id", "copies"))
 
@@ -267,7 +322,7 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Of rows that repeat its id and text, any one stays.  Rows without an id all stay.
     """
-    first = near_classes(docs, id_col, text_col).where(F.col(id_col) == F.col("class_id"))
+    first = near_classes(docs, id_col, text_col, count_links=False).where(F.col(id_col) == F.col("class_id"))
     kept = docs.join(first.select(F.col(id_col).alias("__id")).distinct(), F.col(id_col) == F.col("__id"), "left_semi")
     # The join has brought equal ids together, so this step shuffles nothing.
     return kept.dropDuplicates([id_col, text_col]).unionAll(docs.where(F.col(id_col).isNull()))

@@ -77,6 +77,34 @@ def test_near_copies_equal_brute_force(docs, monkeypatch):
     assert near_copies.near_classes(docs.limit(0)).count() == 0
 
 
+def test_large_classes_are_found_whole(spark, monkeypatch):
+    """Thousands of versions of two texts, each a chain of small changes: ends of a chain differ much."""
+    monkeypatch.setattr(near_copies, "PART_MEMBERS", 100)
+    pick, texts = np.random.default_rng(3), []
+    for base in range(2):
+        words = [f"b{base}w{i}" for i in range(200)]
+        for i in range(1000):
+            if i % 25 == 0:
+                words[i // 25] = f"b{base}new{i}"
+            version = list(words)
+            version[50 + pick.integers(150)] = f"v{i}"
+            texts.append(" ".join(version))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    runs = [{tuple(t.split()[i:i + 5]) for i in range(196)} for t in texts]
+    number = {run: n for n, run in enumerate(set().union(*runs))}
+    has = np.zeros((len(texts), len(number)), dtype=np.float32)
+    for row, found in zip(has, runs):
+        row[[number[run] for run in found]] = 1
+    common = has @ has.T
+    links = (common >= 0.8 * (392 - common) - 1e-4).sum(axis=1) - 1
+    exact = {r.doc_id: r for r in near_copies.near_classes(docs).collect()}
+    classes = {r.doc_id: r.class_id for r in near_copies.near_classes(docs, count_links=False).collect()}
+    assert set(classes.values()) == {0, 1000}
+    assert classes == {i: r.class_id for i, r in exact.items()}
+    found = sum(r.links for r in exact.values())
+    assert 0.999 * links.sum() <= found <= links.sum()
+
+
 def test_near_copies_with_repeated_rows_and_missing_ids(spark):
     text = "a b c d e f g h i j k l m n o p q r s t u v w x y z 1 2 3 4"
     rows = [(5, text, "x"), (5, text, "x"), (7, text + " 5", "y"), (None, text, "z"), (None, None, None), (8, None, None)]

@@ -142,6 +142,28 @@ def test_lagging_partitions_lose_nothing(spark, check_sql, small_dir, tmp_path):
     check_sql(kept.drop("batch_id"), J.REPLAYED_RECORD_DEDUP_SQL, small_dir)
 
 
+def test_records_of_earlier_batches_are_told_by_offset(spark, tmp_path):
+    # Made-up offsets: gaps, both ends of a block, an early record that comes late, repeats in and between batches.
+    batches = [[0, 1, 3, 32768, 32769], [1, 3, 5, 5, 7], [], [2, 32768, 65536, 65537], [0, 7, 9], [9, 2, 4, 98304], [4, 65537, 6]]
+    delivered = set()
+    for batch_id, offsets in enumerate(batches):
+        rows = [(topic, part, offset) for offset in offsets for topic, part in (("a", 0), ("a", 1), ("b", 0))
+                if (offset + batch_id + part) % 3 or topic == "b"]
+        batch = spark.createDataFrame(rows, "topic string, partition int, offset long")
+        for _ in range(2):  # a batch that is run again gives the same records
+            fresh = [tuple(r) for r in J.new_records(batch, None, f"{tmp_path}/seen", batch_id).collect()]
+            assert sorted(fresh) == sorted(set(rows) - delivered)
+        delivered |= set(rows)
+
+
+def test_few_snapshots_cover_all_batches():
+    held = {}
+    for batch_id in range(200):
+        earlier = J.covering_snapshots(batch_id)
+        assert sorted(b for s in earlier for b in held[s]) == list(range(batch_id)) and len(earlier) <= 8
+        held[batch_id] = [batch_id] + [b for s in earlier if s >= batch_id & (batch_id + 1) for b in held[s]]
+
+
 def test_readers_keep_the_last_announced_version(spark, tmp_path):
     path, versions = str(tmp_path / "m"), str(tmp_path / "versions")
     first = current_state(spark, versions).after_batch(0)

@@ -115,3 +115,21 @@ def test_partitioned_write_splits_a_hot_folder(spark, tmp_path):
     back = spark.read.parquet(str(tmp_path / "t"))
     # Key 0 also takes the other multiples of 50: 200,000 + 8,000 rows.
     assert back.count() == 600_000 and back.where("k = 0").count() == 208_000
+
+
+def test_many_small_folders_are_written_by_several_tasks(spark, tmp_path):
+    from ledgerline.session import many_small_folders
+    from ledgerline.sources import files
+
+    # Few bytes in many folders: the work is in the folders, so one task must not create them all.
+    rows = spark.range(20000).selectExpr("id % 40 AS k", "uuid() AS value")
+    before = spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    files.write_partitioned(rows, str(tmp_path / "parquet"), ["k"])
+    files.write_text(rows, str(tmp_path / "text"), partition_by=["k"])
+    for kind in ("parquet", "text"):
+        written = [p.name.split("-")[1] for p in (tmp_path / kind).glob("k=*/part-*")]
+        assert len(written) == 40 and len(set(written)) > 1
+    assert files.read_parquet(spark, str(tmp_path / "parquet")).count() == 20000
+    with many_small_folders(spark):
+        assert int(spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism")) < 1000
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism") == before

@@ -241,3 +241,8 @@ def test_file_and_console_sinks(spark, small_dir, tmp_path):
     shown.processAllAvailable()
     shown.stop()
     assert sum(p["numInputRows"] for p in shown.recentProgress) > 0
+
+
+def test_merging_before_the_first_batch_changes_nothing(spark, tmp_path):
+    assert U.compact_sales(spark, str(tmp_path)) == U.compact_ratings(spark, str(tmp_path)) == current_state(spark, str(tmp_path / "versions"))
+    assert not list(tmp_path.iterdir())

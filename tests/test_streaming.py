@@ -246,3 +246,10 @@ def test_file_and_console_sinks(spark, small_dir, tmp_path):
 def test_merging_before_the_first_batch_changes_nothing(spark, tmp_path):
     assert U.compact_sales(spark, str(tmp_path)) == U.compact_ratings(spark, str(tmp_path)) == current_state(spark, str(tmp_path / "versions"))
     assert not list(tmp_path.iterdir())
+
+
+def test_batch_history_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(20000).selectExpr("id % 40 AS Store", "uuid() AS value")
+    J._write_batch(rows, str(tmp_path), 0, ["Store"])
+    files = [p.name.split("-")[1] for p in tmp_path.glob("batch_id=0/Store=*/part-*")]
+    assert len(files) == 40 and len(set(files)) > 1

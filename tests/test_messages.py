@@ -1,3 +1,6 @@
+import contextlib
+import io
+
 import pytest
 
 from ledgerline.plans import messages as M
@@ -109,3 +112,17 @@ def test_only_whole_json_texts_decode(spark):
     schema = T.StructType([T.StructField("a", T.DoubleType())])
     decoded = M.decode_messages(rows, schema, ["i"]).orderBy("i").collect()
     assert [r.a for r in decoded] == [1.0] + [None] * 10 + [2.0]
+
+
+def test_messages_are_parsed_once_for_all_checks(spark):
+    from pyspark.sql import types as T
+    # Messages made up for this test.
+    rows = spark.createDataFrame([('{"a":1,"b":"x"}',), ('{"a":-1,"b":"y"}',), ('{"a":2}',), ("{",), (None,)],
+                                 "value string")
+    decoded = M.decode_messages(rows, T.StructType.fromDDL("a long, b string"))
+    assert decoded.count() == 5
+    valid = decoded.where("a >= 0 AND b IS NOT NULL")
+    assert valid.collect() == [(1, "x")]
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        valid.explain()
+    assert plan.getvalue().count("from_json(") == 1

@@ -253,3 +253,16 @@ def test_batch_history_is_written_by_several_tasks(spark, tmp_path):
     J._write_batch(rows, str(tmp_path), 0, ["Store"])
     files = [p.name.split("-")[1] for p in tmp_path.glob("batch_id=0/Store=*/part-*")]
     assert len(files) == 40 and len(set(files)) > 1
+
+
+def test_history_makes_each_outer_folder_in_few_tasks(spark, tmp_path):
+    rows = spark.range(4000).selectExpr("id % 20 AS Store", "string(id div 20 % 25) AS Date", "id AS v").persist()
+    J._write_batch(rows, str(tmp_path), 0, ["Store", "Date"])
+    files = list((tmp_path / "batch_id=0").glob("Store=*/Date=*/part-*"))
+    tasks = {p.name.split("-")[1] for p in files}
+    # Ranges of neighbours: a further task starts in the folder where the one before ends.
+    made = {(p.parent.parent.name, p.name.split("-")[1]) for p in files}
+    assert len(tasks) > 1 and len(made) < 20 + len(tasks)
+    back = spark.read.parquet(str(tmp_path / "batch_id=0"))
+    assert back.selectExpr("v", "Store = v % 20 AND Date = v div 20 % 25 AS right").where("right").distinct().count() == 4000
+    rows.unpersist()
